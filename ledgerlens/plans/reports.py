@@ -265,3 +265,44 @@ def reference_sql(name: str) -> str | None:
 
     path = resources.files("ledgerlens.plans").joinpath("sql", f"{name}.sql")
     return path.read_text() if path.is_file() else None
+
+
+# Jobs that keep output tables, each run in a fresh folder under the checkpoint root ---
+
+def log_sheet_parse(spark: SparkSession, folder: str, quarantine_path: str | None = None) -> DataFrame:
+    """Typed log cells with a status; unreadable rows are also written to a quarantine table."""
+    from ledgerlens.plans.audit import parse_log_sheet
+    from ledgerlens.session import fresh_dir
+
+    target = quarantine_path or fresh_dir(spark, "log-quarantine")
+    return parse_log_sheet(read_table(spark, folder, "log_sheet"), target)
+
+
+def calls_validate(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted calls (each distinct row once); rejected rows go to a quarantine table."""
+    from ledgerlens.plans.ingest import validate_calls_job
+    from ledgerlens.session import fresh_dir
+
+    base = fresh_dir(spark, "calls-validated")
+    return validate_calls_job(spark, f"{folder.rstrip('/')}/calls.parquet", f"{base}/accepted", f"{base}/quarantine")
+
+
+def calls_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Calls merged into an empty latest-version table keyed by normalised call reference."""
+    from ledgerlens.plans.ingest import upsert_calls
+    from ledgerlens.session import fresh_dir
+
+    return upsert_calls(spark, _calls(spark, folder), fresh_dir(spark, "calls-latest"))
+
+
+def backdated_ids_incremental(spark: SparkSession, folder: str, cut: int | None = None) -> DataFrame:
+    """Two audit rounds over stored state: ids up to ``cut`` (default the lower median id), then the rest."""
+    from ledgerlens.plans.incremental import audit_round, flagged_ids, lower_median_id
+    from ledgerlens.session import fresh_dir
+
+    log = _log(spark, folder)
+    k = cut if cut is not None else lower_median_id(log)
+    state = fresh_dir(spark, "audit-state")
+    audit_round(spark, log, state, 1, k)
+    audit_round(spark, log, state, 2, None)
+    return flagged_ids(spark, state)
