@@ -26,6 +26,7 @@ class PendingDates:
 
     weights: DataFrame
     dates: list | None
+    rows: list | None = None
 
     @classmethod
     def snapshot(cls, pending: DataFrame, date_col: str = "call_date",
@@ -46,10 +47,17 @@ class PendingDates:
                 T.StructField("date", dtype, False),
                 T.StructField("k", T.LongType(), False),
             ])
-            local = spark.createDataFrame([(r["date"], int(r["k"])) for r in rows], schema)
-            return cls(local, sorted(r["date"] for r in rows))
+            pairs = [(r["date"], int(r["k"])) for r in rows]
+            local = spark.createDataFrame(pairs, schema)
+            return cls(local, sorted(r["date"] for r in rows), pairs)
         return cls(agg.checkpoint(), None)
 
+    def for_session(self, spark) -> "PendingDates":
+        """The same snapshot usable in another session (for instance a streaming micro-batch's)."""
+        if self.rows is None:
+            return self
+        return PendingDates(spark.createDataFrame(self.rows, self.weights.schema), self.dates, self.rows)
+
     @property
     def is_empty(self) -> bool:
         return self.dates is not None and len(self.dates) == 0
