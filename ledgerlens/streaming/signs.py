@@ -1,25 +1,22 @@
 """Per-series sign-change counts kept current while series values stream in.
 
-State per series is (last position, last non-zero sign, flips), held in
-Spark's state store by ``applyInPandasWithState`` and saved with each
-checkpoint, so a restart resumes exactly.  Values are expected in ascending
-position per series (the order the table is stored in); a row whose position is
-not beyond the stored one is a repeat and is skipped.
+Values may arrive in any order, and a value arriving late can land between two
+stored values and change the count of its series.  So the state is the
+received points themselves, kept per micro-batch in a stored table; each
+micro-batch recounts only the series it touched, with the bucketed batch
+operator (which splits a hot series across tasks), and records those counts
+under its own id.  A replay rewrites its own partitions; the latest count per
+series is the answer.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from ledgerlens.session import ship_package
+from ledgerlens.operators.sequences import sign_changes
 from ledgerlens.streaming.common import file_stream, write_batch_partition
 
 POINTS_SCHEMA = T.StructType([
@@ -29,51 +26,18 @@ POINTS_SCHEMA = T.StructType([
 ])
 
 
-def advance(last_pos, last_sign: int, flips: int, pos: np.ndarray, values: np.ndarray):
-    """Fold positions (sorted ascending) and values into the state."""
-    for p, v in zip(pos.tolist(), values.tolist()):
-        if last_pos is not None and p <= last_pos:
-            continue
-        last_pos = p
-        if v is None or v != v or v == 0:
-            continue
-        s = 1 if v > 0 else -1
-        if last_sign != 0 and s != last_sign:
-            flips += 1
-        last_sign = s
-    return last_pos, last_sign, flips
-
-
-def _update(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        last_pos, last_sign, flips = state.get
-    else:
-        last_pos, last_sign, flips = None, 0, 0
-    frames = [c for c in chunks if len(c)]
-    if frames:
-        rows = pd.concat(frames).sort_values("pos", kind="mergesort")
-        values = rows["value"].astype("object").where(rows["value"].notna(), None).to_numpy()
-        last_pos, last_sign, flips = advance(last_pos, int(last_sign), int(flips), rows["pos"].to_numpy(), values)
-    state.update((last_pos, int(last_sign), int(flips)))
-    yield pd.DataFrame({"series_id": [key[0]], "sign_changes": [int(flips)]})
-
-
 def start_sign_counts(spark: SparkSession, source: str, out: str, checkpoint: str,
                       files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
-    ship_package()
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        write_batch_partition(batch.select("series_id", "pos", "value"), f"{out}/points", batch_id)
+        stored = session.read.parquet(f"{out}/points").where(F.col("batch_id") <= batch_id)
+        touched = stored.where(F.col("batch_id") == batch_id).select("series_id").distinct()
+        points = stored.join(touched, "series_id", "left_semi").select("series_id", "pos", "value")
+        write_batch_partition(sign_changes(points), f"{out}/updates", batch_id)
+
     stream = file_stream(spark, source, POINTS_SCHEMA, files_per_batch)
-    counts = stream.groupBy("series_id").applyInPandasWithState(
-        _update,
-        "series_id long, sign_changes long",
-        "last_pos long, last_sign int, flips long",
-        "update",
-        GroupStateTimeout.NoTimeout,
-    )
-    writer = (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(lambda df, batch_id: write_batch_partition(df, f"{out}/updates", batch_id))
-        .option("checkpointLocation", checkpoint)
-    )
+    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
