@@ -89,7 +89,8 @@ def _is_integral(df: DataFrame, column: str) -> bool:
 
 
 def prior_max(df: DataFrame, key: str, value: str, out: str = "prior_max",
-              n_buckets: int | None = None, bucket: str = "_bucket") -> DataFrame:
+              n_buckets: int | None = None, bucket: str = "_bucket",
+              source: DataFrame | None = None) -> DataFrame:
     """Add ``out`` = max(``value``) over all rows whose ``key`` is strictly smaller.
 
     ``key`` must be non-null.  Integral keys may repeat (a RANGE frame ending at
@@ -97,14 +98,25 @@ def prior_max(df: DataFrame, key: str, value: str, out: str = "prior_max",
     unique per row.  Rows are bucketed by ``key``; the running maximum runs
     inside each bucket and the maximum of all earlier buckets is added as a
     carry from the per-bucket summary.
+
+    ``source`` (default ``df``) holds the rows that ``df`` was aggregated from,
+    with the same ``key`` and ``value`` columns.  Split points and the bucket
+    summary are taken from it, so they cost a narrow scan with a map-side
+    aggregate instead of recomputing ``df``'s own shuffle.
     """
-    b = with_bucket(df, key, n_buckets, bucket)
+    src = df if source is None else source
+    splits = split_points(src, key, n_buckets or default_buckets(df.sparkSession))
+    b = df.withColumn(bucket, bucket_of(F.col(key), splits))
     inner = Window.partitionBy(bucket).orderBy(key)
     if _is_integral(df, key):
         inner = inner.rangeBetween(Window.unboundedPreceding, -1)
     else:
         inner = inner.rowsBetween(Window.unboundedPreceding, -1)
-    summary = b.groupBy(bucket).agg(F.max(value).alias("_bucket_max"))
+    summary = (
+        src.where(F.col(key).isNotNull())
+        .groupBy(bucket_of(F.col(key), splits).alias(bucket))
+        .agg(F.max(value).alias("_bucket_max"))
+    )
     carry = summary.select(
         bucket,
         F.max("_bucket_max").over(

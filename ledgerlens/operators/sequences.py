@@ -50,11 +50,19 @@ def with_segments(d: DataFrame, key: str | None, n_buckets: int | None = None) -
 
 
 def _prepared(points: DataFrame, key: str | None, n_buckets: int | None) -> tuple[DataFrame, list[str]]:
-    d = dedupe_positions(points)
-    if key is None:
-        d = d.withColumn("_all", F.lit(0))
+    """Segmented rows with ``_s`` = sign, each position once.
+
+    Copies share a pos, so they are neighbours in the (series, segment) window
+    and are dropped there; the later windows reuse the same exchange and sort,
+    so de-duplication costs no shuffle of its own.
+    """
+    d = points.withColumn("_all", F.lit(0)) if key is None else points
     keys = [key or "_all"]
     d = with_segments(d, key, n_buckets)
+    w = Window.partitionBy(*keys, "_seg").orderBy("pos")
+    d = d.withColumn("_copy", F.lag("pos").over(w) == F.col("pos")).where(
+        ~F.coalesce(F.col("_copy"), F.lit(False))
+    ).drop("_copy")
     return d.withColumn("_s", sign_of(F.col("value"))), keys
 
 
