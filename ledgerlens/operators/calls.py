@@ -248,3 +248,14 @@ def latest_versions(calls: DataFrame) -> DataFrame:
 def empty_like(df: DataFrame) -> DataFrame:
     """Zero rows with ``df``'s columns and types; Spark plans it as an empty relation."""
     return df.limit(0)
+
+
+def late_share_by_oper(calls: DataFrame, min_days: int = 2) -> DataFrame:
+    """Per operator: calls, calls whose record arrived ``min_days`` or more days late, and their share."""
+    days_late = F.datediff(F.to_date("received_at"), F.col("call_date"))
+    kept = calls.where(F.col("call_date").isNotNull() & F.col("oper_id").isNotNull())
+    return (
+        kept.groupBy("oper_id")
+        .agg(_n().alias("calls"), F.count_if(days_late >= min_days).alias("late_calls"))
+        .withColumn("late_share", F.col("late_calls") / F.col("calls"))
+    )

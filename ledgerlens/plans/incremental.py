@@ -96,17 +96,19 @@ def flagged_ids(spark: SparkSession, state_path: str, id_col: str = "entry_id")
     )
 
 
-def refresh_history(calls: DataFrame, dates: list | None, history_path: str, run_at) -> None:
+def refresh_history(calls: DataFrame, dates: list | DataFrame | None, history_path: str, run_at) -> None:
     """Recompute per-operator counts of ``dates`` and replace only those date partitions.
 
     History is Parquet partitioned by date; partitions of other dates are left
     alone, and an empty ``dates`` list changes nothing.  ``None`` means every
     non-null call date.
     """
-    if dates is not None and not dates:
+    if isinstance(dates, list) and not dates:
         return
     chosen = calls.where(F.col("call_date").isNotNull())
-    if dates is not None:
+    if isinstance(dates, DataFrame):
+        chosen = chosen.join(dates.select("call_date"), "call_date", "left_semi")
+    elif dates is not None:
         chosen = chosen.where(F.col("call_date").isin(dates))
     counts = (
         chosen
@@ -122,14 +124,25 @@ def read_history(spark: SparkSession, history_path: str) -> DataFrame:
     return h.select("date", "oper_id", F.col("count").cast("long"), "stat_date_time")
 
 
-def dates_received_after(calls: DataFrame, after) -> list:
-    """Distinct non-null call dates having a call received after ``after`` (a bounded list of days)."""
+MAX_LISTED_DATES = 10_000
+
+
+def dates_received_after(calls: DataFrame, after) -> list | DataFrame:
+    """Distinct non-null call dates having a call received after ``after``.
+
+    Up to ``MAX_LISTED_DATES`` days come back as a list (pushed into scans as an
+    ``IN`` filter); more come back as a checkpointed one-column frame.
+    """
     late = calls.where((F.col("received_at") > ntz_literal(after)) & F.col("call_date").isNotNull())
-    return sorted(r[0] for r in late.select("call_date").distinct().collect())
+    days = late.select("call_date").distinct()
+    rows = days.limit(MAX_LISTED_DATES + 1).collect()
+    if len(rows) <= MAX_LISTED_DATES:
+        return sorted(r[0] for r in rows)
+    return days.checkpoint()
 
 
 def incremental_refresh(spark: SparkSession, calls: DataFrame, history_path: str, state_path: str,
-                        run_at) -> list | None:
+                        run_at) -> list | DataFrame | None:
     """Recompute only dates that received calls since the stored high-water arrival time.
 
     The first run (no state) computes every date.  The highest received_at

@@ -306,3 +306,14 @@ def backdated_ids_incremental(spark: SparkSession, folder: str, cut: int | None
     audit_round(spark, log, state, 1, k)
     audit_round(spark, log, state, 2, None)
     return flagged_ids(spark, state)
+
+
+def late_share_by_oper(spark: SparkSession, folder: str, min_days: int = 2) -> DataFrame:
+    """Operators whose call records tend to arrive late."""
+    return calls.late_share_by_oper(_calls(spark, folder), min_days)
+
+
+def backdated_rows_by_book(spark: SparkSession, folder: str) -> DataFrame:
+    """Per workbook export: readable log rows and how many of them are backdated."""
+    parsed = relational.parse_log_cells(read_table(spark, folder, "log_sheet"))
+    return backdating.backdated_rows_by_source(parsed, "book")
