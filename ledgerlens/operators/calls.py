@@ -164,21 +164,21 @@ def oper_rolling_7day(calls: DataFrame, days: int = 7) -> DataFrame:
 def duplicate_call_ids(calls: DataFrame) -> DataFrame:
     """Call references held by two or more rows, compared without case or outer spaces.
 
-    Rows are first grouped by all five columns (spreading any hot reference
-    over many keys), then per reference.
+    Most references are unique, so rows are first counted per normalised key
+    (only the key is shuffled, combined map-side); only rows of repeated keys
+    go on to the per-row comparison, whose aggregates reuse the key
+    partitioning.
     """
     keyed = calls.where(F.col("call_id").isNotNull()).withColumn(
         "_key", normalized_call_id(F.col("call_id"))
     )
-    distinct_rows = keyed.groupBy("_key", *CALL_COLUMNS).agg(_n().alias("_rows"))
-    return (
-        distinct_rows.groupBy(F.col("_key").alias("call_id"))
-        .agg(
-            F.sum("_rows").cast("long").alias("n_rows"),
-            F.count(F.lit(1)).alias("n_distinct"),
-            F.count_distinct("oper_id").alias("n_opers"),
-        )
-        .where(F.col("n_rows") >= 2)
+    repeated = keyed.groupBy("_key").agg(_n().alias("_n")).where(F.col("_n") >= 2).select("_key")
+    rows = keyed.join(repeated, "_key", "left_semi")
+    distinct_rows = rows.groupBy("_key", *CALL_COLUMNS).agg(_n().alias("_rows"))
+    return distinct_rows.groupBy(F.col("_key").alias("call_id")).agg(
+        F.sum("_rows").cast("long").alias("n_rows"),
+        F.count(F.lit(1)).alias("n_distinct"),
+        F.count_distinct("oper_id").alias("n_opers"),
     )
 
 

@@ -64,7 +64,9 @@ def audit_round(spark: SparkSession, log: DataFrame, state_path: str, round_no:
     clean = log.where(F.col(id_col).isNotNull() & F.col(date_col).isNotNull())
     prev_id, prev_date = None, None
     if _exists(spark, f"{state_path}/marks"):
-        marks = spark.read.parquet(f"{state_path}/marks").where(F.col("round") < round_no)
+        marks = spark.read.schema("max_id long, max_date date, round int").parquet(f"{state_path}/marks").where(
+            F.col("round") < round_no
+        )
         last = marks.orderBy(F.col("round").desc()).limit(1).collect()
         if last:
             prev_id, prev_date = last[0]["max_id"], last[0]["max_date"]
@@ -90,7 +92,7 @@ def audit_round(spark: SparkSession, log: DataFrame, state_path: str, round_no:
 def flagged_ids(spark: SparkSession, state_path: str, id_col: str = "entry_id") -> DataFrame:
     """All ids flagged so far with the round that flagged them, ascending."""
     return (
-        spark.read.parquet(f"{state_path}/flagged")
+        spark.read.schema(f"{id_col} long, round int").parquet(f"{state_path}/flagged")
         .groupBy(id_col).agg(F.min("round").cast("int").alias("round"))
         .orderBy(id_col)
     )
@@ -119,8 +121,11 @@ def refresh_history(calls: DataFrame, dates: list | DataFrame | None, history_pa
     _write_partition(counts, history_path, "date")
 
 
+HISTORY_SCHEMA = "oper_id int, count long, stat_date_time string, date date"
+
+
 def read_history(spark: SparkSession, history_path: str) -> DataFrame:
-    h = spark.read.parquet(history_path)
+    h = spark.read.schema(HISTORY_SCHEMA).parquet(history_path)
     return h.select("date", "oper_id", F.col("count").cast("long"), "stat_date_time")
 
 

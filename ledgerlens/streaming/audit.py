@@ -24,6 +24,10 @@ LOG_SCHEMA = T.StructType([
 ])
 
 
+STORED_LOG = "entry_id long, entry_date date, batch_id long"
+FLAGGED = "entry_id long, batch_id long"
+
+
 def start_backdating_audit(spark: SparkSession, source: str, out: str, checkpoint: str,
                            files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
     def audit(batch: DataFrame, batch_id: int) -> None:
@@ -33,7 +37,7 @@ def start_backdating_audit(spark: SparkSession, source: str, out: str, checkpoin
         low = rows.agg(F.min("entry_id")).first()[0]
         if low is None:
             return
-        log = session.read.parquet(f"{out}/log").where(F.col("batch_id") <= batch_id)
+        log = session.read.schema(STORED_LOG).parquet(f"{out}/log").where(F.col("batch_id") <= batch_id)
         carry = log.where(F.col("entry_id") < low).agg(F.max("entry_date")).first()[0]
         tail = (
             log.where(F.col("entry_id") >= low)
@@ -47,7 +51,10 @@ def start_backdating_audit(spark: SparkSession, source: str, out: str, checkpoin
             .select("entry_id")
         )
         if path_exists(session, f"{out}/flagged"):
-            known = session.read.parquet(f"{out}/flagged").where(F.col("batch_id") < batch_id).select("entry_id")
+            known = (
+                session.read.schema(FLAGGED).parquet(f"{out}/flagged")
+                .where(F.col("batch_id") < batch_id).select("entry_id")
+            )
             flagged = flagged.join(known, "entry_id", "left_anti")
         write_batch_partition(flagged, f"{out}/flagged", batch_id)
 
@@ -58,4 +65,4 @@ def start_backdating_audit(spark: SparkSession, source: str, out: str, checkpoin
 
 
 def read_flagged(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/flagged").select("entry_id").distinct().orderBy("entry_id")
+    return spark.read.schema(FLAGGED).parquet(f"{out}/flagged").select("entry_id").distinct().orderBy("entry_id")

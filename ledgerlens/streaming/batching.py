@@ -33,7 +33,9 @@ def start_batched_map(spark: SparkSession, source: str, out: str, checkpoint: st
         session = batch.sparkSession
         offset = 0
         if path_exists(session, f"{out}/progress"):
-            done = session.read.parquet(f"{out}/progress").where(F.col("batch_id") < batch_id)
+            done = session.read.schema("rows long, batch_id long").parquet(f"{out}/progress").where(
+                F.col("batch_id") < batch_id
+            )
             offset = int(done.agg(F.sum("rows")).first()[0] or 0)
         rows = batch.select("pos", "value").checkpoint()
         n = rows.count()
@@ -52,7 +54,7 @@ def start_batched_map(spark: SparkSession, source: str, out: str, checkpoint: st
 
 def read_batched_results(spark: SparkSession, out: str) -> DataFrame:
     return (
-        spark.read.parquet(f"{out}/rows")
-        .select("pos", F.col("value").cast("int"), "batch_no", F.col("result").cast("int"))
+        spark.read.schema("pos long, value int, batch_no long, result int, batch_id long").parquet(f"{out}/rows")
+        .select("pos", "value", "batch_no", "result")
         .orderBy("pos")
     )

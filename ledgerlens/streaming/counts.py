@@ -13,6 +13,10 @@ from ledgerlens.plans.ingest import CALLS_SCHEMA
 from ledgerlens.streaming.common import file_stream, path_exists, write_batch_partition
 
 
+DAILY_COUNTS = "date date, on_time long, late long, max_received timestamp_ntz, batch_id long"
+PENDING_COUNTS = "oper_id int, count long, last_batch long, date date"
+
+
 def is_late(lateness_days: int) -> F.Column:
     """A row is late when it arrived at or after call_date + ``lateness_days`` at 00:00.
 
@@ -53,7 +57,7 @@ def start_daily_counts(spark: SparkSession, source: str, out: str, checkpoint: s
 
 def read_daily_counts(spark: SparkSession, out: str, lateness_days: int = 3) -> DataFrame:
     """(date, on_time, late) summed over micro-batches, with ``final`` marking settled dates."""
-    counts = spark.read.parquet(f"{out}/counts")
+    counts = spark.read.schema(DAILY_COUNTS).parquet(f"{out}/counts")
     seen = counts.agg(F.max("max_received")).first()[0]
     per_date = counts.groupBy("date").agg(
         F.sum("on_time").cast("long").alias("on_time"), F.sum("late").cast("long").alias("late")
@@ -81,7 +85,7 @@ def start_pending_counts(spark: SparkSession, source: str, pending: DataFrame, o
         delta = stat_oper_counts(batch, snap.for_session(batch.sparkSession))
         table = f"{out}/counts"
         if path_exists(spark, table):
-            current = spark.read.parquet(table)
+            current = spark.read.schema(PENDING_COUNTS).parquet(table)
             applied = current.where(F.col("last_batch") >= batch_id).select("date").distinct()
             delta = delta.join(applied, "date", "left_anti")
             touched = delta.select("date").distinct()
@@ -102,4 +106,4 @@ def start_pending_counts(spark: SparkSession, source: str, pending: DataFrame, o
 
 
 def read_pending_counts(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/counts").select("date", "oper_id", F.col("count").cast("long"))
+    return spark.read.schema(PENDING_COUNTS).parquet(f"{out}/counts").select("date", "oper_id", "count")

@@ -25,7 +25,7 @@ def _new_rows(batch: DataFrame, sink: str) -> DataFrame:
     fresh = batch.select(*CALL_COLUMNS).dropDuplicates()
     if not path_exists(spark, sink):
         return fresh
-    existing = spark.read.parquet(sink).select(*CALL_COLUMNS)
+    existing = spark.read.schema(CALLS_SCHEMA).parquet(sink).select(*CALL_COLUMNS)
     dates = [r[0] for r in fresh.select("call_date").distinct().limit(MAX_LISTED_DATES + 1).collect()]
     if len(dates) <= MAX_LISTED_DATES:
         known = [d for d in dates if d is not None]

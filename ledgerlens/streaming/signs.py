@@ -26,12 +26,16 @@ POINTS_SCHEMA = T.StructType([
 ])
 
 
+STORED_POINTS = "series_id long, pos long, value int, batch_id long"
+UPDATES = "series_id long, sign_changes long, batch_id long"
+
+
 def start_sign_counts(spark: SparkSession, source: str, out: str, checkpoint: str,
                       files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         write_batch_partition(batch.select("series_id", "pos", "value"), f"{out}/points", batch_id)
-        stored = session.read.parquet(f"{out}/points").where(F.col("batch_id") <= batch_id)
+        stored = session.read.schema(STORED_POINTS).parquet(f"{out}/points").where(F.col("batch_id") <= batch_id)
         touched = stored.where(F.col("batch_id") == batch_id).select("series_id").distinct()
         points = stored.join(touched, "series_id", "left_semi").select("series_id", "pos", "value")
         write_batch_partition(sign_changes(points), f"{out}/updates", batch_id)
@@ -44,7 +48,7 @@ def start_sign_counts(spark: SparkSession, source: str, out: str, checkpoint: st
 
 def read_sign_counts(spark: SparkSession, out: str) -> DataFrame:
     """The latest count per series."""
-    updates = spark.read.parquet(f"{out}/updates")
+    updates = spark.read.schema(UPDATES).parquet(f"{out}/updates")
     w = Window.partitionBy("series_id").orderBy(F.col("batch_id").desc())
     return (
         updates.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
