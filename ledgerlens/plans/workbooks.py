@@ -18,7 +18,7 @@ from ledgerlens.operators.pending import PendingDates
 from ledgerlens.session import parse_run_at
 from ledgerlens.sources.xlsx import read_workbooks, write_workbooks
 
-# The sheet area the original job reads: 26 columns, a header and 65,534 rows.
+# The classic sheet area of the calls workbooks: 26 columns, a header and 65,534 rows.
 CLASSIC_RANGE = "A1:Z65535"
 
 

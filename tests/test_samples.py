@@ -1,4 +1,4 @@
-"""The original project's sample inputs, with results worked out by hand."""
+"""Small sample inputs with results worked out by hand."""
 
 import datetime as dt
 
