@@ -1,16 +1,26 @@
 """Flag backdated inserts while the insert log streams in.
 
-Each micro-batch is appended to a stored copy of the log (its own partition,
-so a replay replaces it).  New rows can only change the flags of rows whose id
-is at least the smallest new id m, so only those rows are re-audited, with the
-latest date among ids below m as the carry.  Flags only ever turn on, so each
-micro-batch appends the ids flagged for the first time; the result is the same
-set as the batch audit whatever order the rows arrive in.
+Rows may arrive in any order.  The received log is stored partitioned by a
+fixed id bucket (id >> ``shift``), with a small table of the latest date per
+bucket.  New rows can change flags in two ways only, and each micro-batch
+re-audits just those rows:
+
+1. a new row is flagged by rows with smaller ids: its bucket's stored rows
+   (read alone, thanks to partition pruning) give the running maximum inside
+   the bucket, and the per-bucket table gives the carry from earlier buckets;
+2. an older row with a larger id and an earlier date than some new row is now
+   flagged: candidates are stored rows above the smallest new id and before
+   the latest new date (pushed-down filters), checked against the running
+   maximum of the new rows' dates.
+
+Flags only ever turn on, so each micro-batch appends the ids flagged for the
+first time.  A replayed micro-batch stores its rows again, which changes no
+maximum, and rewrites its own partition of flagged ids.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -22,34 +32,64 @@ LOG_SCHEMA = T.StructType([
     T.StructField("entry_id", T.LongType()),
     T.StructField("entry_date", T.DateType()),
 ])
+STORED_LOG = "entry_id long, entry_date date, bucket long"
+BUCKET_MAX = "bucket long, bucket_max date"
+FLAGGED = "entry_id long, batch_id long"
 
 
-STORED_LOG = "entry_id long, entry_date date, batch_id long"
-FLAGGED = "entry_id long, batch_id long"
+def _flag_new_rows(stored: DataFrame, bucket_max: DataFrame, touched: DataFrame) -> DataFrame:
+    detail = stored.join(touched, "bucket", "left_semi")
+    per_id = detail.groupBy("bucket", "entry_id").agg(
+        F.min("entry_date").alias("_lo"), F.max("entry_date").alias("_hi")
+    )
+    inner = Window.partitionBy("bucket").orderBy("entry_id").rangeBetween(Window.unboundedPreceding, -1)
+    per_bucket = bucket_max.groupBy("bucket").agg(F.max("bucket_max").alias("_bmax"))
+    carry = prior_max(per_bucket, "bucket", "_bmax", "_before").join(touched, "bucket", "left_semi")
+    return (
+        per_id.withColumn("_local", F.max("_hi").over(inner))
+        .join(carry.select("bucket", "_before"), "bucket", "left")
+        .where(F.col("_lo") < F.greatest("_local", "_before"))
+        .select("entry_id")
+    )
+
+
+def _flag_older_rows(stored: DataFrame, new: DataFrame, low: int, latest, shift: int) -> DataFrame:
+    candidates = stored.where(
+        (F.col("bucket") >= F.lit(low >> shift)) & (F.col("entry_id") > F.lit(low))
+        & (F.col("entry_date") < F.lit(latest))
+    ).select("entry_id", "entry_date", F.lit(None).cast("date").alias("_new_date"))
+    marks = new.select("entry_id", F.lit(None).cast("date").alias("entry_date"), F.col("entry_date").alias("_new_date"))
+    both = candidates.unionByName(marks)
+    return (
+        prior_max(both, "entry_id", "_new_date", "_pm")
+        .where(F.col("entry_date").isNotNull() & (F.col("entry_date") < F.col("_pm")))
+        .select("entry_id")
+    )
 
 
 def start_backdating_audit(spark: SparkSession, source: str, out: str, checkpoint: str,
-                           files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
+                           files_per_batch: int | None = None, available_now: bool = True,
+                           shift: int = 16) -> StreamingQuery:
     def audit(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        rows = batch.where(F.col("entry_id").isNotNull() & F.col("entry_date").isNotNull())
-        write_batch_partition(rows.select("entry_id", "entry_date"), f"{out}/log", batch_id)
-        low = rows.agg(F.min("entry_id")).first()[0]
-        if low is None:
-            return
-        log = session.read.schema(STORED_LOG).parquet(f"{out}/log").where(F.col("batch_id") <= batch_id)
-        carry = log.where(F.col("entry_id") < low).agg(F.max("entry_date")).first()[0]
-        tail = (
-            log.where(F.col("entry_id") >= low)
-            .groupBy("entry_id")
-            .agg(F.min("entry_date").alias("_lo"), F.max("entry_date").alias("_hi"))
+        new = (
+            batch.where(F.col("entry_id").isNotNull() & F.col("entry_date").isNotNull())
+            .select("entry_id", "entry_date", F.shiftright("entry_id", shift).alias("bucket"))
+            .checkpoint()
         )
-        flagged = (
-            prior_max(tail, "entry_id", "_hi", "_prior")
-            .withColumn("_limit", F.greatest(F.col("_prior"), F.lit(carry).cast("date")))
-            .where(F.col("_lo") < F.col("_limit"))
-            .select("entry_id")
+        stats = new.agg(F.min("entry_id").alias("low"), F.max("entry_date").alias("latest")).first()
+        if stats["low"] is None:
+            return
+        new.write.mode("append").partitionBy("bucket").parquet(f"{out}/log")
+        new.groupBy("bucket").agg(F.max("entry_date").alias("bucket_max")).write.mode("append").parquet(
+            f"{out}/bucket_max"
         )
+        stored = session.read.schema(STORED_LOG).parquet(f"{out}/log")
+        bucket_max = session.read.schema(BUCKET_MAX).parquet(f"{out}/bucket_max")
+        touched = new.select("bucket").distinct()
+        flagged = _flag_new_rows(stored, bucket_max, touched).unionByName(
+            _flag_older_rows(stored, new, int(stats["low"]), stats["latest"], shift)
+        ).distinct()
         if path_exists(session, f"{out}/flagged"):
             known = (
                 session.read.schema(FLAGGED).parquet(f"{out}/flagged")
