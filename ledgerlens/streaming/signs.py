@@ -1,12 +1,13 @@
 """Per-series sign-change counts kept current while series values stream in.
 
-Values may arrive in any order, and a value arriving late can land between two
-stored values and change the count of its series.  So the state is the
-received points themselves, kept per micro-batch in a stored table; each
-micro-batch recounts only the series it touched, with the bucketed batch
-operator (which splits a hot series across tasks), and records those counts
-under its own id.  A replay rewrites its own partitions; the latest count per
-series is the answer.
+Values may arrive in any order, and a late value can land between two stored
+ones.  The received points are stored partitioned by a fixed position segment
+(pos >> ``shift``), and the state is one summary per (series, segment): its
+first and last non-zero sign and the flips inside it.  A micro-batch recomputes
+only the segments its rows land in (partition pruning reads just those), so a
+hot series costs a few segments per micro-batch, not its whole history.  A
+series' count is the sum of its segments' inner flips plus one for each pair
+of neighbouring non-empty segments whose signs differ at the seam.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerlens.operators.sequences import sign_changes
+from ledgerlens.functions.signs import sign_of
 from ledgerlens.streaming.common import file_stream, write_batch_partition
 
 POINTS_SCHEMA = T.StructType([
@@ -24,21 +25,42 @@ POINTS_SCHEMA = T.StructType([
     T.StructField("pos", T.LongType()),
     T.StructField("value", T.IntegerType()),
 ])
+STORED_POINTS = "series_id long, pos long, value int, seg long"
+SUMMARIES = "series_id long, seg long, first_sign int, last_sign int, flips long, batch_id long"
 
 
-STORED_POINTS = "series_id long, pos long, value int, batch_id long"
-UPDATES = "series_id long, sign_changes long, batch_id long"
+def segment_summaries(points: DataFrame) -> DataFrame:
+    """(series_id, seg, first_sign, last_sign, flips) of stored points, each position once."""
+    w = Window.partitionBy("series_id", "seg").orderBy("pos")
+    nz = (
+        points.withColumn("_copy", F.lag("pos").over(w) == F.col("pos"))
+        .where(~F.coalesce(F.col("_copy"), F.lit(False)))
+        .withColumn("_s", sign_of(F.col("value")))
+        .withColumn("_nz", F.when(F.col("_s") != 0, F.col("_s")))
+    )
+    prev = F.last("_nz", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))
+    flagged = nz.withColumn("_flip", F.when(F.col("_nz").isNotNull() & (prev != F.col("_nz")), 1).otherwise(0))
+    present = F.when(F.col("_nz").isNotNull(), F.col("pos"))
+    return flagged.groupBy("series_id", "seg").agg(
+        F.min_by("_nz", present).cast("int").alias("first_sign"),
+        F.max_by("_nz", present).cast("int").alias("last_sign"),
+        F.sum("_flip").cast("long").alias("flips"),
+    )
 
 
 def start_sign_counts(spark: SparkSession, source: str, out: str, checkpoint: str,
-                      files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
+                      files_per_batch: int | None = None, available_now: bool = True,
+                      shift: int = 16) -> StreamingQuery:
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        write_batch_partition(batch.select("series_id", "pos", "value"), f"{out}/points", batch_id)
-        stored = session.read.schema(STORED_POINTS).parquet(f"{out}/points").where(F.col("batch_id") <= batch_id)
-        touched = stored.where(F.col("batch_id") == batch_id).select("series_id").distinct()
-        points = stored.join(touched, "series_id", "left_semi").select("series_id", "pos", "value")
-        write_batch_partition(sign_changes(points), f"{out}/updates", batch_id)
+        new = batch.select("series_id", "pos", "value", F.shiftright("pos", shift).alias("seg")).checkpoint()
+        new.write.mode("append").partitionBy("seg").parquet(f"{out}/points")
+        touched = new.select("series_id", "seg").distinct()
+        stored = session.read.schema(STORED_POINTS).parquet(f"{out}/points")
+        points = stored.join(touched.select("seg").distinct(), "seg", "left_semi").join(
+            touched, ["series_id", "seg"], "left_semi"
+        )
+        write_batch_partition(segment_summaries(points), f"{out}/segments", batch_id)
 
     stream = file_stream(spark, source, POINTS_SCHEMA, files_per_batch)
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
@@ -47,10 +69,15 @@ def start_sign_counts(spark: SparkSession, source: str, out: str, checkpoint: st
 
 
 def read_sign_counts(spark: SparkSession, out: str) -> DataFrame:
-    """The latest count per series."""
-    updates = spark.read.schema(UPDATES).parquet(f"{out}/updates")
-    w = Window.partitionBy("series_id").orderBy(F.col("batch_id").desc())
-    return (
-        updates.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
-        .select("series_id", F.col("sign_changes").cast("long"))
+    """Count per series from the latest summary of each of its segments."""
+    summaries = spark.read.schema(SUMMARIES).parquet(f"{out}/segments")
+    latest = Window.partitionBy("series_id", "seg").orderBy(F.col("batch_id").desc())
+    current = summaries.withColumn("_rn", F.row_number().over(latest)).where(F.col("_rn") == 1)
+    seam = Window.partitionBy("series_id").orderBy("seg").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.last("last_sign", ignorenulls=True).over(seam)
+    edges = current.withColumn(
+        "_edge", F.when(F.col("first_sign").isNotNull() & (before != F.col("first_sign")), 1).otherwise(0)
+    )
+    return edges.groupBy("series_id").agg(
+        (F.sum("flips") + F.sum("_edge")).cast("long").alias("sign_changes")
     )

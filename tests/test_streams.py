@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+
 from ledgerlens.session import fresh_dir
 from ledgerlens.streaming import audit, batching, ingest, signs
 from ledgerlens.streaming.common import run_until_caught_up
@@ -11,15 +13,16 @@ def land(spark, rows, schema, folder):
     spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(folder)
 
 
-def test_sign_stream_handles_late_positions(spark):
+@pytest.mark.parametrize("shift", [16, 1])
+def test_sign_stream_handles_late_positions(spark, shift):
     src, out, cp = (fresh_dir(spark, n) for n in ("src", "out", "cp"))
     schema = "series_id long, pos long, value int"
-    land(spark, [(1, 1, 5), (1, 3, 7), (2, 1, 0)], schema, src)
-    run_until_caught_up(signs.start_sign_counts(spark, src, out, cp))
-    land(spark, [(1, 2, -4), (1, 3, 7), (2, 2, 3)], schema, src)
-    run_until_caught_up(signs.start_sign_counts(spark, src, out, cp))
+    land(spark, [(1, 1, 5), (1, 3, 7), (2, 1, 0), (1, 6, -1), (1, 9, 2)], schema, src)
+    run_until_caught_up(signs.start_sign_counts(spark, src, out, cp, shift=shift))
+    land(spark, [(1, 2, -4), (1, 3, 7), (2, 2, 3), (1, 7, 0), (1, 8, 4)], schema, src)
+    run_until_caught_up(signs.start_sign_counts(spark, src, out, cp, shift=shift))
     got = {r[0]: r[1] for r in signs.read_sign_counts(spark, out).collect()}
-    assert got == {1: 2, 2: 0}
+    assert got == {1: 4, 2: 0}
 
 
 def test_ingest_keeps_each_row_once_across_files_and_restarts(spark):
