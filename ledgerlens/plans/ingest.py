@@ -51,6 +51,8 @@ def upsert_calls(spark: SparkSession, incoming: DataFrame, target: str) -> DataF
     batch = incoming.select(*CALL_COLUMNS)
     if _exists(spark, target):
         batch = spark.read.parquet(target).select(*CALL_COLUMNS).unionByName(batch)
-    merged = latest_versions(batch).checkpoint()
+        merged = latest_versions(batch).checkpoint()
+    else:
+        merged = latest_versions(batch)
     merged.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
