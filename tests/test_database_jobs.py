@@ -54,3 +54,10 @@ def test_failed_write_keeps_pending_list(spark, job):
     assert jdbc.read_table(spark, job.conn, "dates").count() == 3
     job.run(RUN_AT)
     assert job.read_oper().count() == 5
+
+
+def test_parallel_reads_give_the_same_rows(spark, job):
+    rows = [sorted(map(tuple, jdbc.read_table(spark, job.conn, "calls", "oper_id", n).collect()))
+            for n in (1, 3, 7)]
+    assert rows[0] == rows[1] == rows[2]
+    assert len(rows[0]) == 18

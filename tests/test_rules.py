@@ -131,3 +131,15 @@ def test_batch_barrier_and_concurrency_limit():
             batching.run_batches(pdf, f, pool)
     assert state["peak"] <= 4
     assert not any(v >= 9 for v in state["seen"])
+
+
+def failing_on_six(v):
+    if v == 6:
+        raise RuntimeError("made-up failure for the test")
+    return v * 100
+
+
+def test_batched_map_job_fails_as_a_whole(spark):
+    q = spark.createDataFrame([(i, i) for i in range(1, 13)], "pos long, value int").coalesce(1)
+    with pytest.raises(Exception):
+        batching.batched_map(q, failing_on_six, size=4).collect()
