@@ -31,31 +31,39 @@ def default_buckets(spark) -> int:
 
 
 def split_points(df: DataFrame, column: str, n_buckets: int, seed: int = 17) -> list:
-    """Up to ``n_buckets - 1`` sorted, distinct split values of ``column``.
+    """Up to ``n_buckets - 1`` sorted, distinct split values of ``column``."""
+    return split_points_and_count(df, column, n_buckets, seed)[0]
+
+
+def split_points_and_count(df: DataFrame, column: str, n_buckets: int, seed: int = 17) -> tuple[list, int]:
+    """Split values of ``column`` (see ``split_points``) and the number of non-null values, in one pass.
 
     Numeric and date columns use ``percentile_approx`` (one aggregation pass, a
     bounded result).  Other orderable types (text) use a sample whose expected
     size is about 64 values per bucket.  Split points only balance the buckets;
     correctness never depends on them.
     """
-    if n_buckets <= 1:
-        return []
     dtype = df.schema[column].dataType
     values = df.select(column).where(F.col(column).isNotNull())
+    if n_buckets <= 1:
+        return [], values.count()
     if isinstance(dtype, _QUANTILE_TYPES):
         pct = [i / n_buckets for i in range(1, n_buckets)]
         accuracy = max(10000, 20 * n_buckets)
-        row = values.agg(F.percentile_approx(column, pct, accuracy).alias("q")).first()
+        row = values.agg(
+            F.percentile_approx(column, pct, accuracy).alias("q"), F.count(F.lit(1)).alias("n")
+        ).first()
         points = [p for p in (row["q"] or []) if p is not None]
+        total = int(row["n"])
     else:
         total = values.count()
         if total == 0:
-            return []
+            return [], 0
         fraction = min(1.0, 64.0 * n_buckets / total)
         sample = sorted(r[0] for r in values.sample(False, fraction, seed).collect())
         step = max(1, len(sample) // n_buckets)
         points = sample[step::step]
-    return sorted(set(points))
+    return sorted(set(points)), total
 
 
 def bucket_of(col: Column, splits: list) -> Column:
