@@ -61,3 +61,11 @@ def test_parallel_reads_give_the_same_rows(spark, job):
             for n in (1, 3, 7)]
     assert rows[0] == rows[1] == rows[2]
     assert len(rows[0]) == 18
+
+
+def test_command_line_report(spark, sf0001, tmp_path):
+    from ledgerlens.__main__ import main
+
+    out = str(tmp_path / "stat_oper")
+    assert main(["report", "stat_oper", "--tables", sf0001, "--out", out]) == 0
+    assert spark.read.parquet(out).columns == ["date", "oper_id", "count", "stat_date_time"]
