@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.ordered import number_rows
-from ledgerlens.session import ship_package, shuffle_partitions
+from ledgerlens.session import checkpoint_root, ship_package, shuffle_partitions
 
 RESULT_SCHEMA = "pos long, value int, batch_no long, result int"
 
@@ -107,7 +107,15 @@ def apply_in_batches(batches: DataFrame, f: Callable[[int], int], size: int,
 
 def batched_map(queue: DataFrame, f: Callable[[int], int] = multiply_by_100, size: int = 4,
                 max_tasks: int | None = None, n_buckets: int | None = None) -> DataFrame:
-    """(pos, value, batch_no, result = f(value)) for every queued row, in ascending pos."""
+    """(pos, value, batch_no, result = f(value)) for every queued row, in ascending pos.
+
+    The numbered queue is checkpointed (reliable, in the shared checkpoint
+    folder): the range partitioning samples it and then reads it again, and a
+    task lost while calling ``f`` re-reads its input instead of recomputing
+    the numbering.
+    """
     check_size(size)
+    checkpoint_root(queue.sparkSession)
     numbered = assign_batches(queue.select("pos", "value"), size, "pos", n_buckets)
+    numbered = numbered.select("pos", "value", "batch_no").checkpoint()
     return apply_in_batches(numbered, f, size, max_tasks)
