@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.ordered import number_rows
-from ledgerlens.session import checkpoint_root, ship_package, shuffle_partitions
+from ledgerlens.session import reliable_checkpoint, ship_package, shuffle_partitions
 
 RESULT_SCHEMA = "pos long, value int, batch_no long, result int"
 
@@ -115,7 +115,6 @@ def batched_map(queue: DataFrame, f: Callable[[int], int] = multiply_by_100, siz
     the numbering.
     """
     check_size(size)
-    checkpoint_root(queue.sparkSession)
     numbered = assign_batches(queue.select("pos", "value"), size, "pos", n_buckets)
-    numbered = numbered.select("pos", "value", "batch_no").checkpoint()
+    numbered = reliable_checkpoint(numbered.select("pos", "value", "batch_no"))
     return apply_in_batches(numbered, f, size, max_tasks)

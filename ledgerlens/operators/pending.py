@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from ledgerlens.session import reliable_checkpoint
 
 MAX_INLINE_DATES = 10_000
 
@@ -50,7 +51,7 @@ class PendingDates:
             pairs = [(r["date"], int(r["k"])) for r in rows]
             local = spark.createDataFrame(pairs, schema)
             return cls(local, sorted(r["date"] for r in rows), pairs)
-        return cls(agg.checkpoint(), None)
+        return cls(reliable_checkpoint(agg), None)
 
     def for_session(self, spark) -> "PendingDates":
         """The same snapshot usable in another session (for instance a streaming micro-batch's)."""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators.pending import PendingDates
 from ledgerlens.plans.incremental import read_history, refresh_history
+from ledgerlens.session import reliable_checkpoint
 
 
 @dataclass
@@ -41,7 +42,7 @@ class HistoryRefresh:
         else:
             chosen = calls.join(snap.weights.select(F.col("date").alias("call_date")), "call_date", "left_semi")
             refresh_history(chosen, None, self.history_path, run_at)
-        pending.limit(0).checkpoint().write.mode("overwrite").parquet(pending_path)
+        reliable_checkpoint(pending.limit(0)).write.mode("overwrite").parquet(pending_path)
         return True
 
     def read(self) -> DataFrame:

@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.text import stamp_column
 from ledgerlens.operators.calls import ntz_literal
 from ledgerlens.operators.ordered import prior_max, split_points, with_bucket
-from ledgerlens.functions.text import stamp_column
+from ledgerlens.session import reliable_checkpoint
 
 _DYNAMIC = {"partitionOverwriteMode": "dynamic"}
 
@@ -143,7 +144,7 @@ def dates_received_after(calls: DataFrame, after) -> list | DataFrame:
     rows = days.limit(MAX_LISTED_DATES + 1).collect()
     if len(rows) <= MAX_LISTED_DATES:
         return sorted(r[0] for r in rows)
-    return days.checkpoint()
+    return reliable_checkpoint(days)
 
 
 def incremental_refresh(spark: SparkSession, calls: DataFrame, history_path: str, state_path: str,

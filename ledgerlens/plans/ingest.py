@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from ledgerlens.operators.calls import CALL_COLUMNS, latest_versions, validate_calls
-from ledgerlens.session import checkpoint_root
+from ledgerlens.session import checkpoint_root, reliable_checkpoint
 
 CALLS_SCHEMA = T.StructType([
     T.StructField("call_date", T.DateType()),
@@ -51,7 +51,7 @@ def upsert_calls(spark: SparkSession, incoming: DataFrame, target: str) -> DataF
     batch = incoming.select(*CALL_COLUMNS)
     if _exists(spark, target):
         batch = spark.read.parquet(target).select(*CALL_COLUMNS).unionByName(batch)
-        merged = latest_versions(batch).checkpoint()
+        merged = reliable_checkpoint(latest_versions(batch))
     else:
         merged = latest_versions(batch)
     merged.write.mode("overwrite").parquet(target)

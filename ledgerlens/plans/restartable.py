@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.batching import apply_in_batches, assign_batches, check_size, multiply_by_100
-from ledgerlens.session import checkpoint_root
+from ledgerlens.session import checkpoint_root, reliable_checkpoint
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -36,7 +36,9 @@ def run_batched_map(spark: SparkSession, queue: DataFrame, out: str,
     """
     check_size(size)
     checkpoint_root(spark)
-    numbered = assign_batches(queue.select("pos", "value"), size).select("pos", "value", "batch_no").checkpoint()
+    numbered = reliable_checkpoint(
+        assign_batches(queue.select("pos", "value"), size).select("pos", "value", "batch_no")
+    )
     n_batches = numbered.agg(F.max("batch_no")).first()[0]
     if n_batches is None:
         return True

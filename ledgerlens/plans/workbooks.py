@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from ledgerlens.operators.calls import order_stat_oper, stamp_run_time, stat_oper_counts, totals_from_oper_counts
 from ledgerlens.operators.pending import PendingDates
-from ledgerlens.session import parse_run_at
+from ledgerlens.session import parse_run_at, reliable_checkpoint
 from ledgerlens.sources.xlsx import read_workbooks, write_workbooks
 
 # The classic sheet area of the calls workbooks: 26 columns, a header and 65,534 rows.
@@ -50,7 +50,7 @@ class WorkbookRefresh:
         calls = read_workbooks(self.spark, self.calls_path, self.calls_sheet, self.cell_range)
         pending = read_workbooks(self.spark, self.pending_path, self.pending_sheet, self.cell_range)
         snap = PendingDates.snapshot(pending, "date")
-        counts = stat_oper_counts(calls.withColumnRenamed("date", "call_date"), snap).checkpoint()
+        counts = reliable_checkpoint(stat_oper_counts(calls.withColumnRenamed("date", "call_date"), snap))
         write_workbooks(calls, f"{self.out_folder}/calls")
         totals = totals_from_oper_counts(counts).orderBy(F.col("date").desc())
         write_workbooks(stamp_run_time(totals, run_at).coalesce(1), f"{self.out_folder}/stat_total")

@@ -74,3 +74,13 @@ def parse_run_at(run_at) -> _dt.datetime:
     if isinstance(run_at, _dt.date):
         return _dt.datetime(run_at.year, run_at.month, run_at.day)
     return _dt.datetime.fromisoformat(str(run_at))
+
+
+def reliable_checkpoint(df):
+    """``df.checkpoint()`` into the shared checkpoint folder named by the session.
+
+    Materialises ``df`` and cuts its lineage, so later stages (and retries after
+    a lost executor) read the saved rows instead of recomputing them.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()

@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlens.operators.ordered import prior_max
+from ledgerlens.session import reliable_checkpoint
 from ledgerlens.streaming.common import file_stream, path_exists, write_batch_partition
 
 LOG_SCHEMA = T.StructType([
@@ -75,8 +76,8 @@ def start_backdating_audit(spark: SparkSession, source: str, out: str, checkpoin
         new = (
             batch.where(F.col("entry_id").isNotNull() & F.col("entry_date").isNotNull())
             .select("entry_id", "entry_date", F.shiftright("entry_id", shift).alias("bucket"))
-            .checkpoint()
         )
+        new = reliable_checkpoint(new)
         stats = new.agg(F.min("entry_id").alias("low"), F.max("entry_date").alias("latest")).first()
         if stats["low"] is None:
             return

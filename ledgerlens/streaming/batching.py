@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlens.operators.batching import apply_in_batches, check_size, multiply_by_100
 from ledgerlens.operators.ordered import number_rows
+from ledgerlens.session import reliable_checkpoint
 from ledgerlens.streaming.common import file_stream, path_exists, write_batch_partition
 
 QUEUE_SCHEMA = T.StructType([T.StructField("pos", T.LongType()), T.StructField("value", T.IntegerType())])
@@ -37,7 +38,7 @@ def start_batched_map(spark: SparkSession, source: str, out: str, checkpoint: st
                 F.col("batch_id") < batch_id
             )
             offset = int(done.agg(F.sum("rows")).first()[0] or 0)
-        rows = batch.select("pos", "value").checkpoint()
+        rows = reliable_checkpoint(batch.select("pos", "value"))
         n = rows.count()
         numbered = number_rows(rows, "pos", "row_no").withColumn(
             "batch_no", F.floor((F.col("row_no") + F.lit(offset) - 1) / F.lit(size)).cast("long")

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlens.operators.pending import PendingDates
 from ledgerlens.plans.ingest import CALLS_SCHEMA
+from ledgerlens.session import reliable_checkpoint
 from ledgerlens.streaming.common import file_stream, path_exists, write_batch_partition
 
 
@@ -93,7 +94,7 @@ def start_pending_counts(spark: SparkSession, source: str, pending: DataFrame, o
             merged = base.unionByName(delta).groupBy("date", "oper_id").agg(F.sum("count").alias("count"))
         else:
             merged = delta
-        merged = merged.withColumn("last_batch", F.lit(batch_id).cast("long")).checkpoint()
+        merged = reliable_checkpoint(merged.withColumn("last_batch", F.lit(batch_id).cast("long")))
         (
             merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("date").parquet(table)

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlens.functions.signs import sign_of
+from ledgerlens.session import reliable_checkpoint
 from ledgerlens.streaming.common import file_stream, write_batch_partition
 
 POINTS_SCHEMA = T.StructType([
@@ -53,7 +54,9 @@ def start_sign_counts(spark: SparkSession, source: str, out: str, checkpoint: st
                       shift: int = 16) -> StreamingQuery:
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        new = batch.select("series_id", "pos", "value", F.shiftright("pos", shift).alias("seg")).checkpoint()
+        new = reliable_checkpoint(
+            batch.select("series_id", "pos", "value", F.shiftright("pos", shift).alias("seg"))
+        )
         new.write.mode("append").partitionBy("seg").parquet(f"{out}/points")
         touched = new.select("series_id", "seg").distinct()
         stored = session.read.schema(STORED_POINTS).parquet(f"{out}/points")
