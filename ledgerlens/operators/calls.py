@@ -259,3 +259,19 @@ def late_share_by_oper(calls: DataFrame, min_days: int = 2) -> DataFrame:
         .agg(_n().alias("calls"), F.count_if(days_late >= min_days).alias("late_calls"))
         .withColumn("late_share", F.col("late_calls") / F.col("calls"))
     )
+
+
+def calls_weekday_profile(calls: DataFrame) -> DataFrame:
+    """Per operator: calls on each weekday (Monday to Sunday) and in total, for staffing.
+
+    Counts are combined map-side per (operator, weekday) before the pivot, so
+    the pivot works on at most seven rows per operator.
+    """
+    kept = calls.where(F.col("call_date").isNotNull() & F.col("oper_id").isNotNull())
+    per = kept.groupBy("oper_id", F.dayofweek("call_date").alias("_dow")).agg(_n().alias("_n"))
+    wide = per.groupBy("oper_id").pivot("_dow", list(range(1, 8))).agg(F.sum("_n"))
+    names = {2: "mon", 3: "tue", 4: "wed", 5: "thu", 6: "fri", 7: "sat", 1: "sun"}
+    order = [2, 3, 4, 5, 6, 7, 1]
+    cols = [F.coalesce(F.col(str(d)), F.lit(0)).cast("long").alias(names[d]) for d in order]
+    total = sum((F.coalesce(F.col(str(d)), F.lit(0)) for d in order), F.lit(0)).cast("long").alias("calls")
+    return wide.select("oper_id", *cols, total)

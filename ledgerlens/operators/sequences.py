@@ -263,3 +263,14 @@ def sign_runs(points: DataFrame, n_buckets: int | None = None) -> DataFrame:
 def sign_changes_array(lists: DataFrame, id_col: str = "list_id", values: str = "vals") -> DataFrame:
     """(list_id, sign_changes) per stored list; a null list gives null."""
     return lists.select(id_col, array_sign_changes(F.col(values)).cast("int").alias("sign_changes"))
+
+
+def longest_sign_run(points: DataFrame, n_buckets: int | None = None) -> DataFrame:
+    """Per series with a non-zero value: its longest same-sign run (zeros skipped), earliest on ties."""
+    runs = sign_runs(points, n_buckets)
+    w = Window.partitionBy("series_id").orderBy(F.col("n_values").desc(), F.col("run_no").asc())
+    return (
+        runs.withColumn("_rank", F.row_number().over(w))
+        .where(F.col("_rank") == 1)
+        .select("series_id", "run_no", "sign", "start_pos", "end_pos", "n_values", "total")
+    )

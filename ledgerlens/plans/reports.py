@@ -317,3 +317,13 @@ def backdated_rows_by_book(spark: SparkSession, folder: str) -> DataFrame:
     """Per workbook export: readable log rows and how many of them are backdated."""
     parsed = relational.parse_log_cells(read_table(spark, folder, "log_sheet"))
     return backdating.backdated_rows_by_source(parsed, "book")
+
+
+def calls_weekday_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Calls per operator on each weekday, for staffing."""
+    return calls.calls_weekday_profile(_calls(spark, folder))
+
+
+def longest_sign_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Each series' longest stretch of same-signed values."""
+    return sequences.longest_sign_run(_points(spark, folder))
