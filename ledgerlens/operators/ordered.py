@@ -11,6 +11,10 @@ unpartitioned window and joined back by broadcast.
 
 from __future__ import annotations
 
+import datetime as _dt
+import math
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,6 +23,12 @@ from ledgerlens.session import shuffle_partitions
 
 MAX_BUCKETS = 1024
 
+# Fine buckets: each coarse bucket of a numeric or date key is cut into up to this many
+# equal-width pieces, so a window partition holds about ROWS_PER_BUCKET rows however
+# large the table grows; the per-bucket tables stay within MAX_BUCKETS * MAX_FINE rows.
+MAX_FINE = 256
+ROWS_PER_BUCKET = 2_000_000
+
 _QUANTILE_TYPES = (
     T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
     T.DecimalType, T.DateType, T.TimestampType, T.TimestampNTZType,
@@ -83,6 +93,94 @@ def bucket_of(col: Column, splits: list) -> Column:
     return build(0, len(splits))
 
 
+@dataclass
+class OrderedBuckets:
+    """An order-preserving map from key values to bucket numbers 0 .. count - 1.
+
+    Coarse buckets come from quantile split points.  For numeric and date keys
+    each coarse bucket [lo, hi) is further cut into ``fine`` equal-width pieces
+    by linear interpolation, which keeps the map monotone (so buckets stay in
+    key order) while letting the bucket count follow the row count.
+    """
+
+    splits: list
+    fine: int = 1
+    low: object = None
+    high: object = None
+    kind: str | None = None
+    total: int | None = None
+
+    @property
+    def count(self) -> int:
+        return (len(self.splits) + 1) * self.fine
+
+    def _number(self, col: Column) -> Column:
+        return F.unix_date(col).cast("double") if self.kind == "date" else col.cast("double")
+
+    def _as_number(self, value) -> float:
+        if self.kind == "date":
+            return float((value - _EPOCH).days)
+        return float(value)
+
+    def expr(self, col: Column) -> Column:
+        if self.fine <= 1:
+            return bucket_of(col, self.splits)
+        bounds = [self._as_number(v) for v in [self.low, *self.splits, self.high]]
+        x = self._number(col)
+        fine = self.fine
+
+        def leaf(i: int) -> Column:
+            lo, hi = bounds[i], bounds[i + 1]
+            width = hi - lo
+            if width <= 0:
+                return F.lit(i * fine)
+            piece = F.floor((x - F.lit(lo)) * F.lit(fine / width))
+            piece = F.least(F.greatest(piece, F.lit(0)), F.lit(fine - 1))
+            return (F.lit(i * fine) + piece).cast("int")
+
+        def build(lo: int, hi: int) -> Column:
+            if lo == hi:
+                return leaf(lo)
+            mid = (lo + hi) // 2
+            return F.when(col < F.lit(self.splits[mid]), build(lo, mid)).otherwise(build(mid + 1, hi))
+
+        return build(0, len(self.splits))
+
+
+_EPOCH = _dt.date(1970, 1, 1)
+_NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
+
+
+def plan_buckets(df: DataFrame, column: str, n_buckets: int | None = None,
+                 max_fine: int | None = None, rows_per_bucket: int | None = None) -> OrderedBuckets:
+    """Buckets for ``column``: quantile split points, refined in proportion to the row count.
+
+    One aggregation pass returns the split points, the count and the range.
+    ``max_fine`` and ``rows_per_bucket`` default to the module settings.
+    """
+    n = n_buckets or default_buckets(df.sparkSession)
+    max_fine = MAX_FINE if max_fine is None else max_fine
+    rows_per_bucket = ROWS_PER_BUCKET if rows_per_bucket is None else rows_per_bucket
+    dtype = df.schema[column].dataType
+    if not isinstance(dtype, _NUMERIC + (T.DateType,)) or max_fine <= 1 or n <= 1:
+        splits, total = split_points_and_count(df, column, n)
+        return OrderedBuckets(splits, total=total)
+    values = df.select(column).where(F.col(column).isNotNull())
+    pct = [i / n for i in range(1, n)]
+    row = values.agg(
+        F.percentile_approx(column, pct, max(10000, 20 * n)).alias("q"),
+        F.count(F.lit(1)).alias("n"), F.min(column).alias("lo"), F.max(column).alias("hi"),
+    ).first()
+    splits = sorted({p for p in (row["q"] or []) if p is not None})
+    total = int(row["n"])
+    if total == 0:
+        return OrderedBuckets([], total=0)
+    wanted = math.ceil(total / rows_per_bucket)
+    fine = max(1, min(max_fine, math.ceil(wanted / (len(splits) + 1))))
+    kind = "date" if isinstance(dtype, T.DateType) else "number"
+    return OrderedBuckets(splits, fine, row["lo"], row["hi"], kind, total)
+
+
 def with_bucket(df: DataFrame, column: str, n_buckets: int | None = None,
                 name: str = "_bucket", splits: list | None = None) -> DataFrame:
     """Add an order-preserving bucket column computed from split points of ``column``."""
@@ -113,8 +211,8 @@ def prior_max(df: DataFrame, key: str, value: str, out: str = "prior_max",
     aggregate instead of recomputing ``df``'s own shuffle.
     """
     src = df if source is None else source
-    splits = split_points(src, key, n_buckets or default_buckets(df.sparkSession))
-    b = df.withColumn(bucket, bucket_of(F.col(key), splits))
+    buckets = plan_buckets(src, key, n_buckets)
+    b = df.withColumn(bucket, buckets.expr(F.col(key)))
     inner = Window.partitionBy(bucket).orderBy(key)
     if _is_integral(df, key):
         inner = inner.rangeBetween(Window.unboundedPreceding, -1)
@@ -122,7 +220,7 @@ def prior_max(df: DataFrame, key: str, value: str, out: str = "prior_max",
         inner = inner.rowsBetween(Window.unboundedPreceding, -1)
     summary = (
         src.where(F.col(key).isNotNull())
-        .groupBy(bucket_of(F.col(key), splits).alias(bucket))
+        .groupBy(buckets.expr(F.col(key)).alias(bucket))
         .agg(F.max(value).alias("_bucket_max"))
     )
     carry = summary.select(
@@ -146,7 +244,7 @@ def number_rows(df: DataFrame, key: str, out: str = "row_no",
     The number is the count of rows in earlier buckets plus the row's place in
     its own bucket, so it does not depend on how the input is split.
     """
-    b = with_bucket(df, key, n_buckets, bucket)
+    b = df.withColumn(bucket, plan_buckets(df, key, n_buckets).expr(F.col(key)))
     counts = b.groupBy(bucket).agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         bucket,

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.signs import array_sign_changes, sign_of
-from ledgerlens.operators.ordered import bucket_of, default_buckets, split_points_and_count
+from ledgerlens.operators.ordered import default_buckets, plan_buckets
 
 UNBOUNDED = Window.unboundedPreceding
 
@@ -32,13 +32,13 @@ def filter_nonzero(points: DataFrame, value: str = "value") -> DataFrame:
 def with_segments(d: DataFrame, key: str | None, n_buckets: int | None = None) -> DataFrame:
     """Add ``_seg``: pos segments for hot keys (or for everything when ``key`` is None), else 0."""
     n = n_buckets or default_buckets(d.sparkSession)
-    splits, total = split_points_and_count(d, "pos", n)
-    if not splits:
+    buckets = plan_buckets(d, "pos", n)
+    if buckets.count <= 1:
         return d.withColumn("_seg", F.lit(0))
-    seg = bucket_of(F.col("pos"), splits)
+    seg = buckets.expr(F.col("pos"))
     if key is None:
         return d.withColumn("_seg", seg)
-    threshold = max(1, total // n)
+    threshold = max(1, (buckets.total or 0) // n)
     hot = [
         r[0]
         for r in d.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))

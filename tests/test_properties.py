@@ -99,3 +99,48 @@ def test_batch_numbers_do_not_depend_on_layout(spark, positions, size, buckets):
     got = sorted((r["pos"], r["batch_no"]) for r in batching.assign_batches(q, size, n_buckets=buckets).collect())
     want = [(p, i // size) for i, p in enumerate(sorted(positions))]
     assert got == want
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(log_rows, series_rows, st.integers(1, 5))
+def test_fine_buckets_keep_results(spark, rows, series, buckets):
+    from ledgerlens.operators import ordered
+
+    original = ordered.ROWS_PER_BUCKET
+    ordered.ROWS_PER_BUCKET = 2
+    try:
+        log = to_log(spark, rows)
+        assert [r[0] for r in backdating.backdated_ids(log, n_buckets=buckets).collect()] == brute_ids(rows)
+        clean = [(i, d) for i, d in rows if i is not None and d is not None]
+        want = {}
+        for a in {i for i, _ in clean}:
+            first = min(d for i, d in clean if i == a)
+            n = sum(1 for b, db in clean if b < a and db > first)
+            if n:
+                want[a] = n
+        got = {r[0]: r[1] for r in backdating.backdated_pair_counts(log, n_buckets=buckets).collect()}
+        assert got == want
+        data = [(sid, pos, v) for pos, (sid, v) in enumerate(series)]
+        pts = spark.createDataFrame(data, "series_id long, pos long, value int")
+        flips = {r[0]: r[1] for r in sequences.sign_changes(pts, n_buckets=buckets).collect()}
+        assert flips == {sid: brute_flips([v for s, _, v in data if s == sid]) for sid in {s for s, _, _ in data}}
+        q = spark.createDataFrame([(p * 3, 1) for p in range(len(series))], "pos long, value int")
+        nums = sorted((r["pos"], r["row_no"]) for r in batching.assign_batches(q, 2, n_buckets=buckets).collect())
+        assert nums == [(p * 3, p + 1) for p in range(len(series))]
+    finally:
+        ordered.ROWS_PER_BUCKET = original
+
+
+def test_fine_bucket_map_is_monotone(spark):
+    from pyspark.sql import functions as F
+
+    from ledgerlens.operators.ordered import OrderedBuckets
+
+    b = OrderedBuckets([10, 20, 1000], fine=8, low=-5, high=5000, kind="number")
+    assert b.count == 32
+    got = [r[1] for r in spark.range(-40, 6000, 7).select("id", b.expr(F.col("id")).alias("b")).orderBy("id").collect()]
+    assert got == sorted(got) and 0 <= got[0] and got[-1] < 32 and len(set(got)) >= 15
+    days = OrderedBuckets([dt.date(2023, 2, 1)], fine=4, low=dt.date(2023, 1, 1), high=dt.date(2023, 3, 1), kind="date")
+    dates = spark.range(0, 70).select(F.date_add(F.lit(dt.date(2022, 12, 30)), F.col("id").cast("int")).alias("d"))
+    got = [r[1] for r in dates.select("d", days.expr(F.col("d")).alias("b")).orderBy("d").collect()]
+    assert got == sorted(got) and set(got) <= set(range(8))
