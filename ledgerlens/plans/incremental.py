@@ -30,27 +30,41 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+# A bucket at most this large is sorted directly when looking for the k-th id.
+DIRECT_SELECT_ROWS = 100_000
+
+
 def lower_median_id(log: DataFrame, id_col: str = "entry_id") -> int | None:
     """The lower median of the distinct non-null ids, found exactly without a global sort.
 
     Ids are bucketed by split points; bucket counts locate the bucket holding
-    the wanted rank, and only that bucket is sorted.
+    the wanted rank, and the search narrows into that bucket until it holds at
+    most ``DIRECT_SELECT_ROWS`` ids, which are then sorted.
     """
     ids = log.where(F.col(id_col).isNotNull()).select(id_col).distinct()
-    splits = split_points(ids, id_col, 64)
-    b = with_bucket(ids, id_col, splits=splits)
-    counts = sorted((r["_bucket"], r["n"]) for r in b.groupBy("_bucket").agg(F.count(F.lit(1)).alias("n")).collect())
-    total = sum(n for _, n in counts)
+    total = ids.count()
     if total == 0:
         return None
     rank = (total + 1) // 2
-    seen = 0
-    for bucket, n in counts:
-        if seen + n >= rank:
-            row = b.where(F.col("_bucket") == bucket).orderBy(id_col).offset(rank - seen - 1).limit(1).first()
-            return int(row[id_col])
-        seen += n
-    return None
+    part, size = ids, total
+    while size > DIRECT_SELECT_ROWS:
+        splits = split_points(part, id_col, 64)
+        if not splits:
+            break
+        b = with_bucket(part, id_col, splits=splits)
+        counts = sorted(
+            (r["_bucket"], r["n"]) for r in b.groupBy("_bucket").agg(F.count(F.lit(1)).alias("n")).collect()
+        )
+        seen = 0
+        for bucket, n in counts:
+            if seen + n >= rank:
+                part, size, rank = b.where(F.col("_bucket") == bucket).drop("_bucket"), n, rank - seen
+                break
+            seen += n
+        if len(counts) == 1:
+            break
+    row = part.orderBy(id_col).offset(rank - 1).limit(1).first()
+    return int(row[id_col])
 
 
 def audit_round(spark: SparkSession, log: DataFrame, state_path: str, round_no: int,

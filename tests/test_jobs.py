@@ -82,3 +82,10 @@ def test_history_keeps_other_dates_and_empties_list(spark):
     assert spark.read.parquet(pending).count() == 0
     assert not history.refresh_pending(calls, pending, T0 + dt.timedelta(days=2))
     assert history.read().count() == 10
+
+
+def test_lower_median_narrows_large_inputs(spark, monkeypatch):
+    monkeypatch.setattr(incremental, "DIRECT_SELECT_ROWS", 10)
+    log = spark.range(1, 5001).selectExpr("id * 3 as entry_id", "current_date() as entry_date")
+    assert incremental.lower_median_id(log) == 2500 * 3
+    assert incremental.lower_median_id(log.where("entry_id <= 3 * 4999")) == 2500 * 3
