@@ -45,6 +45,7 @@ def main(argv: list[str] | None = None) -> int:
     rep.add_argument("name")
     rep.add_argument("--tables", required=True)
     rep.add_argument("--out", required=True)
+    rep.add_argument("--replace", action="store_true", help="replace an existing output")
 
     ref = sub.add_parser("refresh-db", help="rebuild both statistics tables and empty the pending list")
     _db_args(ref)
@@ -60,6 +61,7 @@ def main(argv: list[str] | None = None) -> int:
     aud.add_argument("--id-column", default="entry_id")
     aud.add_argument("--date-column", default="entry_date")
     aud.add_argument("--out", required=True)
+    aud.add_argument("--replace", action="store_true", help="replace an existing output")
 
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"ledgerlens {args.command}").getOrCreate()
@@ -70,7 +72,7 @@ def main(argv: list[str] | None = None) -> int:
         job = getattr(reports, args.name, None)
         if job is None or args.name.startswith("_") or args.name == "reference_sql":
             parser.error(f"no report named {args.name}")
-        job(spark, args.tables).write.mode("overwrite").parquet(args.out)
+        job(spark, args.tables).write.mode("overwrite" if args.replace else "errorifexists").parquet(args.out)
     elif args.command == "refresh-db":
         from ledgerlens.plans.refresh import DatabaseRefresh
 
@@ -82,7 +84,7 @@ def main(argv: list[str] | None = None) -> int:
         from ledgerlens.plans.audit import backdated_ids_from_database
 
         ids = backdated_ids_from_database(spark, _connection(args), args.table, args.id_column, args.date_column)
-        ids.write.mode("overwrite").parquet(args.out)
+        ids.write.mode("overwrite" if args.replace else "errorifexists").parquet(args.out)
     return 0
 
 

@@ -25,11 +25,12 @@ def read_calls(spark: SparkSession, path: str) -> DataFrame:
 def validate_calls_job(spark: SparkSession, source: str, accepted_path: str, quarantine_path: str) -> DataFrame:
     """Write accepted calls (each distinct row once) and rejected rows with their reason.
 
-    Returns the accepted table as written.
+    Both outputs are new tables: the job refuses to write over an existing
+    path.  Returns the accepted table as written.
     """
     accepted, rejected = validate_calls(read_calls(spark, source))
-    rejected.write.mode("overwrite").parquet(quarantine_path)
-    accepted.write.mode("overwrite").parquet(accepted_path)
+    rejected.write.mode("errorifexists").parquet(quarantine_path)
+    accepted.write.mode("errorifexists").parquet(accepted_path)
     return spark.read.parquet(accepted_path).select(*CALL_COLUMNS)
 
 
