@@ -59,3 +59,21 @@ def test_batched_stream_numbers_across_micro_batches(spark):
     run_until_caught_up(batching.start_batched_map(spark, src, out, cp, size=2))
     got = [tuple(r) for r in batching.read_batched_results(spark, out).collect()]
     assert got == [(1, 1, 0, 100), (2, 2, 0, 200), (3, 3, 1, 300), (4, None, 1, None), (5, 5, 2, 500)]
+
+
+def test_daily_counts_keep_late_rows_apart(spark):
+    from ledgerlens.streaming import counts
+
+    src, out, cp = (fresh_dir(spark, n) for n in ("src", "out", "cp"))
+    schema = "call_date date, call_id string, audio_file string, oper_id int, received_at timestamp_ntz"
+    d = dt.date(2023, 3, 1)
+    land(spark, [(d, "A", "a.wav", 1, dt.datetime(2023, 3, 1, 9)), (d, "B", "b.wav", 1, dt.datetime(2023, 3, 4, 0))],
+         schema, src)
+    run_until_caught_up(counts.start_daily_counts(spark, src, out, cp))
+    land(spark, [(d, "A", "a.wav", 1, dt.datetime(2023, 3, 3, 23, 59)), (None, "C", "c.wav", 2, dt.datetime(2023, 3, 9)),
+                 (dt.date(2023, 3, 8), "D", "d.wav", 2, dt.datetime(2023, 3, 9))], schema, src)
+    run_until_caught_up(counts.start_daily_counts(spark, src, out, cp))
+    got = {r["date"]: (r["on_time"], r["late"], r["final"]) for r in counts.read_daily_counts(spark, out).collect()}
+    assert got == {d: (2, 1, True), dt.date(2023, 3, 8): (1, 0, False)}
+    late = spark.read.parquet(f"{out}/late").collect()
+    assert [r["call_id"] for r in late] == ["B"]
