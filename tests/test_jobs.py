@@ -89,3 +89,24 @@ def test_lower_median_narrows_large_inputs(spark, monkeypatch):
     log = spark.range(1, 5001).selectExpr("id * 3 as entry_id", "current_date() as entry_date")
     assert incremental.lower_median_id(log) == 2500 * 3
     assert incremental.lower_median_id(log.where("entry_id <= 3 * 4999")) == 2500 * 3
+
+
+def test_validation_reasons_and_quarantine(spark):
+    from ledgerlens.plans.ingest import validate_calls_job
+
+    t = dt.datetime(2023, 3, 1, 9)
+    rows = [
+        (None, "A", "a.wav", None, t),
+        (dt.date(2023, 3, 1), "B", "b.wav", None, t),
+        (dt.date(2023, 3, 1), " \t", "c.wav", 3, t),
+        (dt.date(2023, 3, 1), "D", "", 4, t),
+        (dt.date(2023, 3, 1), "D", "", 4, t),
+    ]
+    src = fresh_dir(spark, "test-validate-src")
+    spark.createDataFrame(rows, "call_date date, call_id string, audio_file string, oper_id int, "
+                                "received_at timestamp_ntz").write.parquet(src)
+    base = fresh_dir(spark, "test-validate")
+    accepted = validate_calls_job(spark, src, f"{base}/ok", f"{base}/bad").collect()
+    assert [tuple(r) for r in accepted] == [(dt.date(2023, 3, 1), "D", "", 4, t)]
+    reasons = sorted((r["call_id"], r["reason"]) for r in spark.read.parquet(f"{base}/bad").collect())
+    assert reasons == [(" \t", "no_call_id"), ("A", "no_date"), ("B", "no_oper")]
