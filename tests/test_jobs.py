@@ -4,6 +4,8 @@ import datetime as dt
 import os
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from ledgerlens.operators import backdating
 from ledgerlens.plans import incremental, restartable
 from ledgerlens.plans.history import HistoryRefresh
@@ -110,3 +112,25 @@ def test_validation_reasons_and_quarantine(spark):
     assert [tuple(r) for r in accepted] == [(dt.date(2023, 3, 1), "D", "", 4, t)]
     reasons = sorted((r["call_id"], r["reason"]) for r in spark.read.parquet(f"{base}/bad").collect())
     assert reasons == [(" \t", "no_call_id"), ("A", "no_date"), ("B", "no_oper")]
+
+
+def test_incremental_refresh_recomputes_only_touched_dates(spark):
+    t = dt.datetime(2023, 3, 1)
+    rows = [
+        (dt.date(2023, 3, 1), "A", "a", 1, t), (dt.date(2023, 3, 1), "B", "b", 2, t),
+        (dt.date(2023, 3, 2), "C", "c", 1, t + dt.timedelta(days=1)),
+        (dt.date(2023, 3, 1), "D", "d", 1, t + dt.timedelta(days=5)),
+        (dt.date(2023, 3, 6), "E", "e", None, t + dt.timedelta(days=5)),
+    ]
+    all_calls = spark.createDataFrame(rows, "call_date date, call_id string, audio_file string, oper_id int, "
+                                            "received_at timestamp_ntz")
+    early = all_calls.where(F.col("received_at") <= F.lit("2023-03-03 00:00:00").cast("timestamp_ntz"))
+    history, state = fresh_dir(spark, "test-inc"), fresh_dir(spark, "test-inc-state")
+    incremental.incremental_refresh(spark, early, history, state, T0)
+    touched = incremental.incremental_refresh(spark, all_calls, history, state, T0 + dt.timedelta(days=1))
+    assert touched == [dt.date(2023, 3, 1), dt.date(2023, 3, 6)]
+    got = sorted(tuple(r) for r in incremental.read_history(spark, history).collect())
+    assert got == sorted([
+        (dt.date(2023, 3, 1), 1, 2, "02.01.2024 00:00:00"), (dt.date(2023, 3, 1), 2, 1, "02.01.2024 00:00:00"),
+        (dt.date(2023, 3, 2), 1, 1, "01.01.2024 00:00:00"), (dt.date(2023, 3, 6), None, 1, "02.01.2024 00:00:00"),
+    ], key=str)
