@@ -77,3 +77,19 @@ def test_daily_counts_keep_late_rows_apart(spark):
     assert got == {d: (2, 1, True), dt.date(2023, 3, 8): (1, 0, False)}
     late = spark.read.parquet(f"{out}/late").collect()
     assert [r["call_id"] for r in late] == ["B"]
+
+
+def test_pending_counts_stream_upserts_per_micro_batch(spark):
+    from ledgerlens.streaming import counts
+
+    src, out, cp = (fresh_dir(spark, n) for n in ("src", "out", "cp"))
+    schema = "call_date date, call_id string, audio_file string, oper_id int, received_at timestamp_ntz"
+    d1, d2 = dt.date(2023, 3, 1), dt.date(2023, 3, 2)
+    t = dt.datetime(2023, 3, 3)
+    pending = spark.createDataFrame([(d1,), (d1,), (None,)], "call_date date")
+    land(spark, [(d1, "A", "a", 1, t), (d2, "B", "b", 1, t)], schema, src)
+    run_until_caught_up(counts.start_pending_counts(spark, src, pending, out, cp))
+    land(spark, [(d1, "C", "c", 1, t), (d1, "D", "d", None, t)], schema, src)
+    run_until_caught_up(counts.start_pending_counts(spark, src, pending, out, cp))
+    got = sorted(map(tuple, counts.read_pending_counts(spark, out).collect()), key=str)
+    assert got == sorted([(d1, 1, 4), (d1, None, 2)], key=str)
