@@ -70,5 +70,10 @@ def split_words(texts: pa.Array) -> Words:
     return Words(coded.indices.to_numpy(), before[offsets], coded.dictionary)
 
 
+def plain_words(vocabulary: pa.Array) -> pa.Array:
+    """Words in lower case without the punctuation around them."""
+    return pc.utf8_trim(pc.utf8_lower(vocabulary), characters=".,;:'\"?!()#$%&*|-")
+
+
 def long_array(values: np.ndarray) -> pa.Array:
     return pa.array(np.asarray(values, dtype=np.int64))

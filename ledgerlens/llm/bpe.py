@@ -114,45 +114,53 @@ class PairEncoder:
                         heapq.heappush(active, own)
 
 
-def _joined(starts: np.ndarray, values: pa.Array) -> pa.Array:
-    """For each list, given by where it starts in values, its strings joined by a blank."""
-    return pc.binary_join(pa.LargeListArray.from_arrays(pa.array(starts), values), " ")
+def _gathered(starts: np.ndarray, values: pa.Array, chosen: pa.Array, text_starts: np.ndarray) -> pa.Array:
+    """For each text the values of its words.
 
+    starts: of each word of the vocabulary, where its values start.  chosen: the words of all texts
+    in reading order.  text_starts: of each text, where its words start in chosen.
+    """
+    lists = pa.LargeListArray.from_arrays(pa.array(starts), values).take(chosen)
+    bounds = np.concatenate([[0], np.cumsum(np.diff(starts)[chosen.to_numpy()])])
+    return pa.LargeListArray.from_arrays(pa.array(bounds[text_starts]), lists.flatten())
 
-def encode_texts(encoder: PairEncoder, texts: pa.Array) -> tuple[np.ndarray, pa.Array, pa.Array]:
-    """Of each text the number of tokens, and as strings joined by blanks their ids and the tokens.
 
-    This tokenizer's decoder writes the tokens of a text one after another, with a blank between.
-    """
+def encode_texts(encoder: PairEncoder, texts: pa.Array) -> pa.Array:
+    """The token ids of each text."""
     words = split_words(texts)
     parts = encoder.splitter.cut(words.vocabulary)
     ids, lengths = encoder.encode(parts.distinct)
-    counts = np.add.reduceat(np.append(lengths[parts.ids], 0), parts.starts[:-1]) if len(parts.starts) > 1 else np.zeros(0, int)
-    counts = np.where(np.diff(parts.starts) > 0, counts, 0)
-    first = np.cumsum(lengths) - lengths
-    own = lengths[parts.ids]
-    places = np.arange(own.sum()) + np.repeat(first[parts.ids] - (np.cumsum(own) - own), own)
-    starts = np.concatenate([[0], np.cumsum(counts)])
-    filled = counts[words.ids] > 0  # a word of unusual blanks alone has no token
-    text_starts = np.concatenate([[0], np.cumsum(filled)])[words.starts]
-    told = [_joined(text_starts, _joined(starts, pa.array(names).take(pa.array(ids[places]))).take(pa.array(words.ids[filled])))
-            for names in ([*map(str, range(encoder.size))], encoder.tokens)]
-    return words.totals(counts[words.ids]), *told
+    lists = pa.LargeListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(lengths)])), pa.array(ids.astype(np.int32)))
+    by_part = lists.take(pa.array(parts.ids))
+    starts = np.concatenate([[0], np.cumsum(lengths[parts.ids])])[parts.starts]
+    return _gathered(starts, by_part.flatten(), pa.array(words.ids), words.starts)
+
+
+def decode_texts(encoder: PairEncoder, ids: pa.Array) -> pa.Array:
+    """The text of each list of ids: as this tokenizer has it, the tokens with a blank between."""
+    return _joined(ids, encoder.tokens)
+
+
+def _joined(ids: pa.Array, names: list[str]) -> pa.Array:
+    return pc.binary_join(pa.LargeListArray.from_arrays(ids.offsets, pa.array(names, pa.string()).take(ids.values)), " ")
 
 
 def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
-    """Columns doc_id, token_ids (array) and decoded for each row of ``docs`` (doc_id and text).
+    """Columns doc_id, n_tokens, token_ids and decoded for each row of ``docs`` (doc_id and text).
 
     A null text is taken as empty; an empty text has no tokens and decodes to an empty text.
     """
-    return _encoded(docs, tokenizer_file, "doc_id long, token_ids array<int>, decoded string", lambda n, ids, decoded: [
-        pa.array([[*map(int, x.split())] for x in ids.to_pylist()], pa.list_(pa.int32())), decoded.cast(pa.string())])
+    return _encoded(docs, tokenizer_file, "doc_id long, n_tokens long, token_ids array<int>, decoded string",
+                    lambda encoder, ids: [ids.cast(pa.list_(pa.int32())), decode_texts(encoder, ids).cast(pa.string())])
 
 
 def encoding_digests(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """Columns doc_id, n_tokens, ids_sha256 and decoded_sha256: what to compare two encoders by."""
-    return _encoded(docs, tokenizer_file, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string", lambda n, *told: [
-        long_array(n), *(pa.array([hashlib.sha256(x.as_buffer()).hexdigest() for x in column]) for column in told)])
+    def digests(encoder: PairEncoder, ids: pa.Array) -> list[pa.Array]:
+        told = _joined(ids, [*map(str, range(encoder.size))]), decode_texts(encoder, ids)
+        return [pa.array([hashlib.sha256(x.as_buffer()).hexdigest() for x in column], pa.string()) for column in told]
+
+    return _encoded(docs, tokenizer_file, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string", digests)
 
 
 def _encoded(docs: DataFrame, tokenizer_file: str, schema: str, columns) -> DataFrame:
@@ -163,7 +171,8 @@ def _encoded(docs: DataFrame, tokenizer_file: str, schema: str, columns) -> Data
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(merged(batches), limit=BLOCK_BYTES):
-            yield pa.RecordBatch.from_arrays([block["doc_id"], *columns(*encode_texts(encoder.value, block["text"]))], names)
+            ids = encode_texts(encoder.value, block["text"])
+            yield pa.RecordBatch.from_arrays([block["doc_id"], long_array(pc.list_value_length(ids)), *columns(encoder.value, ids)], names)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, schema)
 

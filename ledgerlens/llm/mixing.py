@@ -88,9 +88,9 @@ def mix(docs: DataFrame, sizes: DataFrame, sources: DataFrame, budget: float = B
     the same doc_id and source go together.
     """
     cuts = _small(_cuts(sizes, sources, budget, copies))
-    place = _place_in_queue(F.col("doc_id"))
-    taken = sum((F.coalesce((place <= F.col(f"cut{c}")).cast("int"), F.lit(0)) for c in range(1, copies + 1)), F.lit(0))
-    joined = docs.join(cuts, F.col("source").eqNullSafe(F.col("cut_source")), "left")
+    place = _place_in_queue(docs["doc_id"])
+    taken = sum((F.coalesce((place <= cuts[f"cut{c}"]).cast("int"), F.lit(0)) for c in range(1, copies + 1)), F.lit(0))
+    joined = docs.join(cuts, docs["source"].eqNullSafe(cuts["cut_source"]), "left")
     return joined.select(*(docs[c] for c in docs.columns), taken.alias("mix_copies"))
 
 
@@ -98,6 +98,16 @@ def document_sizes(docs: DataFrame) -> DataFrame:
     return reliable_checkpoint(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "source", word_count(F.col("text")).alias("size")))
 
 
+def mixed_documents(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` (doc_id, source, text and any others) in the mix, each as often as it is taken.
+
+    Documents without words take no part in the budget: they stay out.
+    """
+    sizes = document_sizes(docs)
+    taken = mix(docs, sizes, weigh_in_turn(sizes)).withColumn("mix_copies", F.when(word_count(docs["text"]) > 0, F.col("mix_copies")).otherwise(0))
+    return taken.withColumn("mix_copies", F.explode(F.array_repeat(F.lit(1), F.col("mix_copies")))).drop("mix_copies")
+
+
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     """For each document of the table ``documents``, its words in a mix of all sources."""
     sizes = document_sizes(read_table(spark, folder, "documents"))

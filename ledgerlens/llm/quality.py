@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.blocks import Words, long_array, split_words, text_blocks
+from ledgerlens.llm.blocks import Words, long_array, plain_words, split_words, text_blocks
 from ledgerlens.session import reliable_checkpoint, ship_package
 from ledgerlens.sources.tables import read_table
 
@@ -48,11 +48,6 @@ class Reference(NamedTuple):
     words: dict[str, float]
 
 
-def _plain(vocabulary: pa.Array) -> pa.Array:
-    """Words in lower case without the punctuation around them."""
-    return pc.utf8_trim(pc.utf8_lower(vocabulary), characters=".,;:'\"?!()#$%&*|-")
-
-
 def _places(plain: pa.Array, common: list[str]) -> np.ndarray:
     """For each word, its place in ``common``, or the length of that."""
     return pc.fill_null(pc.index_in(plain, pa.array(common, pa.string())), len(common)).to_numpy(zero_copy_only=False)
@@ -120,7 +115,7 @@ def _nearest(words: Words, references: dict[str, Reference]) -> tuple[np.ndarray
     n = len(words.starts) - 1
     by_word = _class_counts(words)
     classes = np.stack([words.totals(by_word[:, c][words.ids]) for c in range(N_CLASSES)], axis=1)
-    plain, texts = _plain(words.vocabulary), words.texts
+    plain, texts = plain_words(words.vocabulary), words.texts
     near_classes, near_words = np.ones(n), np.ones(n)
     for reference in references.values():
         near_classes = np.minimum(near_classes, _distance(classes, reference.classes))
@@ -171,7 +166,7 @@ def language_references(docs: DataFrame) -> dict[str, Reference]:
         counted: dict[str, dict[str, int]] = {}
         for language, words in _by_language(batches):
             own, told = np.bincount(words.ids, minlength=len(words.vocabulary)), counted.setdefault(language, {})
-            found = pa.table({"word": _plain(words.vocabulary), "n": own}).group_by("word").aggregate([("n", "sum")])
+            found = pa.table({"word": plain_words(words.vocabulary), "n": own}).group_by("word").aggregate([("n", "sum")])
             classes = {f" {c}": n for c, n in enumerate((own @ _class_counts(words)).tolist())}
             for word, n in [*zip(found["word"].to_pylist(), found["n_sum"].to_pylist()), *classes.items(), (" words", len(words.ids))]:
                 told[word] = told.get(word, 0) + n
@@ -197,7 +192,7 @@ def language_references(docs: DataFrame) -> dict[str, Reference]:
         found: dict[str, np.ndarray] = {}
         for language, words in _by_language(batches):
             if common := candidates.get(language):
-                place = _places(_plain(words.vocabulary), common)
+                place = _places(plain_words(words.vocabulary), common)
                 found[language] = found.get(language, 0) + np.bincount(place[words.ids], minlength=len(common) + 1)
         for language, own in found.items():
             yield pa.RecordBatch.from_arrays(
