@@ -31,11 +31,11 @@ def merged(batches: Iterable[pa.RecordBatch], limit: int = 4 * BLOCK_BYTES) -> I
     held: list[pa.RecordBatch] = []
     for batch in batches:
         if held and sum(b.nbytes for b in held) + batch.nbytes > limit:
-            yield pa.concat_batches(held)
+            yield held[0] if len(held) == 1 else pa.concat_batches(held)
             held = []
         held.append(batch)
     if held:
-        yield pa.concat_batches(held)
+        yield held[0] if len(held) == 1 else pa.concat_batches(held)
 
 
 class Words(NamedTuple):

@@ -24,7 +24,7 @@ from ledgerlens.llm.pretokens import Splitter, byte_characters, default_tokenize
 from ledgerlens.session import ship_package
 from ledgerlens.sources.tables import read_table
 
-BLOCK_BYTES = 48 << 20  # the more text shares an index, the fewer steps
+BLOCK_BYTES = 5 << 20  # the more text shares an index, the fewer steps, but a task needs 50 times as much memory
 
 
 class PairEncoder:
@@ -170,7 +170,7 @@ def _encoded(docs: DataFrame, tokenizer_file: str, schema: str, columns) -> Data
     names = [field.split()[0] for field in schema.split(", ")]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(merged(batches), limit=BLOCK_BYTES):
+        for block in text_blocks(merged(batches, limit=BLOCK_BYTES), limit=BLOCK_BYTES):
             ids = encode_texts(encoder.value, block["text"])
             yield pa.RecordBatch.from_arrays([block["doc_id"], long_array(pc.list_value_length(ids)), *columns(encoder.value, ids)], names)
 
