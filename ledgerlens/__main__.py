@@ -11,6 +11,7 @@ Reports read ``<table>.parquet`` files from ``--tables`` and write Parquet to
 from __future__ import annotations
 
 import argparse
+import inspect
 import os
 import sys
 
@@ -46,6 +47,7 @@ def main(argv: list[str] | None = None) -> int:
     rep.add_argument("--tables", required=True)
     rep.add_argument("--out", required=True)
     rep.add_argument("--replace", action="store_true", help="replace an existing output")
+    rep.add_argument("--run-at", help="run time to stamp on statistics, YYYY-MM-DD HH:MM:SS; default now")
 
     ref = sub.add_parser("refresh-db", help="rebuild both statistics tables and empty the pending list")
     _db_args(ref)
@@ -68,11 +70,13 @@ def main(argv: list[str] | None = None) -> int:
 
     if args.command == "report":
         from ledgerlens.plans import reports
+        from ledgerlens.session import parse_run_at
 
         job = getattr(reports, args.name, None)
         if job is None or args.name.startswith("_") or args.name == "reference_sql":
             parser.error(f"no report named {args.name}")
-        job(spark, args.tables).write.mode("overwrite" if args.replace else "errorifexists").parquet(args.out)
+        stamp = {"run_at": parse_run_at(args.run_at)} if "run_at" in inspect.signature(job).parameters else {}
+        job(spark, args.tables, **stamp).write.mode("overwrite" if args.replace else "errorifexists").parquet(args.out)
     elif args.command == "refresh-db":
         from ledgerlens.plans.refresh import DatabaseRefresh
 

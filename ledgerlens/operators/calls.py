@@ -108,8 +108,11 @@ def pending_date_status(calls: DataFrame, pending: PendingDates) -> DataFrame:
 
 
 def sort_calls_desc(calls: DataFrame) -> DataFrame:
-    """All calls, newest date first, then operator descending, nulls last in both."""
-    return calls.orderBy(F.col("call_date").desc_nulls_last(), F.col("oper_id").desc_nulls_last())
+    """All calls, newest date first, then operator descending, nulls last in both.
+
+    The hash of the row comes last, so that the calls of a busy operator's day spread over several tasks.
+    """
+    return calls.orderBy(F.col("call_date").desc_nulls_last(), F.col("oper_id").desc_nulls_last(), F.xxhash64(*calls.columns))
 
 
 def _kept_oper_day(calls: DataFrame) -> DataFrame:

@@ -94,10 +94,10 @@ def test_clusters_cover_every_operator(spark, sf001, con):
         assert abs(sum(r[d] for d in estimates.WEEKDAYS) - 1.0) < 1e-9
 
 
-def test_sketch_path_within_two_percent(spark, sf001, con):
+def test_distinct_calls_within_two_percent(spark, sf001, con):
     exact = dict(con.sql("SELECT call_date, count(DISTINCT call_id) FROM calls "
                          "WHERE call_date IS NOT NULL AND call_id IS NOT NULL GROUP BY 1").fetchall())
     calls = spark.read.parquet(f"{sf001}/calls.parquet")
-    got = {r[0]: r[1] for r in estimates.approx_distinct_call_ids(calls, exact_rows=100).collect()}
+    got = {r[0]: r[1] for r in estimates.approx_distinct_call_ids(calls).collect()}
     for d, n in exact.items():
         assert abs(got[d] - n) <= 0.02 * n, (d, got[d], n)
