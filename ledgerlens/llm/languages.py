@@ -14,11 +14,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.blocks import Words, plain_words, split_words, text_blocks
-from ledgerlens.llm.toxicity import draw_by, fold
+from ledgerlens.llm.toxicity import fold
 from ledgerlens.session import ship_package
 from ledgerlens.sources.tables import read_table
 
@@ -140,6 +140,15 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
         name, "doc_id long, lang_pred string, score double, languages array<string>")
 
 
+def draw_by(rows: DataFrame, group: str, size: int) -> DataFrame:
+    """At most ``size`` rows (doc_id and others) of each value of ``group``: those with the least hashes.
+
+    Up to a size of 1,000, Spark cuts the groups before it shuffles them.
+    """
+    place = F.row_number().over(Window.partitionBy(group).orderBy(F.xxhash64("doc_id"), "doc_id"))
+    return rows.withColumn("place", place).where(F.col("place") <= size).drop("place")
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of each document of the table ``documents``, learned from four of its five parts."""
     docs = read_table(spark, folder, "documents")

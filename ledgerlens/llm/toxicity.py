@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.blocks import plain_words, split_words, text_blocks
@@ -160,19 +160,14 @@ def fold(doc_id: Column, folds: int) -> Column:
     return (F.crc32(doc_id.cast("string").cast("binary")) % folds).cast("int")
 
 
-def draw_by(rows: DataFrame, group: str, size: int) -> DataFrame:
-    """At most ``size`` rows (doc_id and others) of each value of ``group``: those with the least hashes."""
-    place = F.row_number().over(Window.partitionBy(group).orderBy(F.xxhash64("doc_id"), "doc_id"))
-    return rows.withColumn("place", place).where(F.col("place") <= size).drop("place")
-
-
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of each document of the table ``documents``, learned from three of four parts of ``labels``."""
     docs = read_table(spark, folder, "documents")
     labels = read_table(spark, folder, "labels").where(F.col("toxic").isin(0, 1) & (fold(F.col("doc_id"), 4) != 2)).select(
         F.col("doc_id"), F.col("toxic").cast("int").alias("toxic"))
     share = labels.agg(F.avg("toxic")).first()[0] or 0.0
-    chosen = F.broadcast(draw_by(labels, "toxic", SAMPLE))
+    drawn = [labels.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE) for label in (0, 1)]
+    chosen = F.broadcast(drawn[0].union(drawn[1]))
     labelled = docs.select("doc_id", "text").join(chosen, "doc_id").select("text", "toxic")
     return score(docs, learn(labelled, share)).select(
         "doc_id", (fold(F.col("doc_id"), 4) == 2).alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
