@@ -274,3 +274,40 @@ def longest_sign_run(points: DataFrame, n_buckets: int | None = None) -> DataFra
         .where(F.col("_rank") == 1)
         .select("series_id", "run_no", "sign", "start_pos", "end_pos", "n_values", "total")
     )
+
+
+def overdraft_periods(points: DataFrame, n_buckets: int | None = None) -> DataFrame:
+    """Each stretch of positions over which an account's running balance is below zero.
+
+    ``series_id`` is an account that starts at 0 and ``value`` a movement (null
+    moves nothing).  Balances and period numbers run inside each (series,
+    segment); what earlier segments add comes from the small segment table.
+    """
+    d, keys = _prepared(points, "series_id", n_buckets)
+    w = Window.partitionBy(*keys, "_seg").orderBy("pos").rowsBetween(UNBOUNDED, 0)
+    earlier = Window.partitionBy(*keys).orderBy("_seg").rowsBetween(UNBOUNDED, -1)
+    moved = F.coalesce(F.col("value").cast("long"), F.lit(0))
+    rows = d.select(*keys, "_seg", "pos", moved.alias("_moved"))
+    opening = rows.groupBy(*keys, "_seg").agg(F.sum("_moved").alias("_sum"), F.max("pos").alias("_last")).select(
+        *keys, "_seg", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_opening"),
+        F.max("_last").over(Window.partitionBy(*keys)).alias("_last_pos"),
+    )
+    rows = (
+        rows.withColumn("_local", F.sum("_moved").over(w))
+        .join(opening, [*keys, "_seg"])
+        .withColumn("_balance", F.col("_opening") + F.col("_local"))
+    )
+    begins = (F.col("_balance") < 0) & (F.col("_balance") - F.col("_moved") >= 0)
+    rows = rows.withColumn("_begins", begins.cast("long"))
+    begun = rows.groupBy(*keys, "_seg").agg(F.sum("_begins").alias("_n")).select(
+        *keys, "_seg", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_begun"))
+    return (
+        rows.withColumn("_no", F.sum("_begins").over(w))
+        .where(F.col("_balance") < 0)
+        .join(begun, [*keys, "_seg"])
+        .groupBy("series_id", (F.col("_begun") + F.col("_no")).alias("period_no"))
+        .agg(
+            F.min("pos").alias("start_pos"), F.max("pos").alias("end_pos"), F.count(F.lit(1)).alias("n_positions"),
+            F.min("_balance").alias("lowest"), (F.max("pos") == F.max("_last_pos")).alias("is_open"),
+        )
+    )

@@ -11,7 +11,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators import backdating, batching, calls, estimates, relational, sequences
+from ledgerlens.operators import backdating, batching, calls, estimates, exchange, relational, sequences
 from ledgerlens.operators.pending import PendingDates
 from ledgerlens.sources.tables import read_table
 
@@ -327,3 +327,56 @@ def calls_weekday_profile(spark: SparkSession, folder: str) -> DataFrame:
 def longest_sign_run(spark: SparkSession, folder: str) -> DataFrame:
     """Each series' longest stretch of same-signed values."""
     return sequences.longest_sign_run(_points(spark, folder))
+
+
+def overdraft_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """Stretches during which an account's running balance is below zero."""
+    return sequences.overdraft_periods(_points(spark, folder))
+
+
+# Exchange log ---------------------------------------------------------------
+
+def _exchange(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "exchange_log")
+
+
+def calls_hourly_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Calls of each operator by hour of day, for staffing by shift."""
+    return exchange.calls_hourly_profile(_exchange(spark, folder))
+
+
+def peak_concurrent_calls(spark: SparkSession, folder: str) -> DataFrame:
+    """The most calls in progress at once on each day, and when, to size phone lines."""
+    return exchange.peak_concurrent_calls(_exchange(spark, folder))
+
+
+def staffing_requirement(spark: SparkSession, folder: str, target: float = 0.8, wait_s: float = 20) -> DataFrame:
+    """Operators that each hour of the week needs so that most callers are answered quickly."""
+    return exchange.staffing_requirement(_exchange(spark, folder), target, wait_s)
+
+
+def call_record_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Answered calls whose record never came, and records of calls that the exchange doesn't know."""
+    return exchange.reconcile_records(_calls(spark, folder), _exchange(spark, folder))
+
+
+def shift_load_report(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """How busy each team's shifts are.
+
+    Also writes two new tables under ``out``: ``off_duty`` (answered calls of
+    operators who weren't on duty) and ``bad_shifts`` (unusable roster rows).
+    """
+    from ledgerlens.session import fresh_dir
+
+    out = out or fresh_dir(spark, "shift-load")
+    usable, unusable = exchange.split_shifts(read_table(spark, folder, "shifts"))
+    unusable.write.parquet(f"{out}/bad_shifts")
+    exchange.off_duty_calls(_exchange(spark, folder), usable).write.parquet(f"{out}/off_duty")
+    return exchange.shift_load(_exchange(spark, folder), usable)
+
+
+def backdated_pairs_by_book(spark: SparkSession, folder: str, min_id: int | None = None,
+                            max_id: int | None = None) -> DataFrame:
+    """Rows of one workbook that contradict each other: a later id with an earlier date."""
+    parsed = relational.parse_log_cells(read_table(spark, folder, "log_sheet"))
+    return backdating.backdated_pairs_by_book(parsed, min_id, max_id)

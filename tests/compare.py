@@ -6,7 +6,8 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["calls", "pending_dates", "insert_log", "log_sheet", "series_points", "series_lists", "work_queue"]
+TABLES = ["calls", "pending_dates", "insert_log", "log_sheet", "series_points", "series_lists", "work_queue",
+          "exchange_log", "shifts"]
 
 
 def duck(folder: str):
