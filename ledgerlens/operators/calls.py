@@ -210,17 +210,19 @@ def stale_stat_dates(calls: DataFrame, pending: PendingDates, refreshed_at) -> D
     )
 
 
-def validate_calls(calls: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split calls into (accepted rows, each distinct row once; rejected rows with ``reason``).
-
-    The first failing check names the reason: no_date, no_oper, no_call_id.
-    """
+def tag_rejected(calls: DataFrame) -> DataFrame:
+    """Add ``reason``: the first failing check (no_date, no_oper, no_call_id), null for usable rows."""
     reason = (
         F.when(F.col("call_date").isNull(), F.lit("no_date"))
         .when(F.col("oper_id").isNull(), F.lit("no_oper"))
         .when(F.col("call_id").isNull() | (strip_ws(F.col("call_id")) == ""), F.lit("no_call_id"))
     )
-    tagged = calls.withColumn("reason", reason)
+    return calls.withColumn("reason", reason)
+
+
+def validate_calls(calls: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split calls into (accepted rows, each distinct row once; rejected rows with ``reason``)."""
+    tagged = tag_rejected(calls)
     accepted = tagged.where(F.col("reason").isNull()).select(*CALL_COLUMNS).distinct()
     rejected = tagged.where(F.col("reason").isNotNull())
     return accepted, rejected

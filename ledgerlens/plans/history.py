@@ -40,8 +40,7 @@ class HistoryRefresh:
         if snap.dates is not None:
             refresh_history(calls, snap.dates, self.history_path, run_at)
         else:
-            chosen = calls.join(snap.weights.select(F.col("date").alias("call_date")), "call_date", "left_semi")
-            refresh_history(chosen, None, self.history_path, run_at)
+            refresh_history(calls, snap.weights.select(F.col("date").alias("call_date")), self.history_path, run_at)
         reliable_checkpoint(pending.limit(0)).write.mode("overwrite").parquet(pending_path)
         return True
 

@@ -18,7 +18,7 @@ from ledgerlens.session import reliable_checkpoint
 _DYNAMIC = {"partitionOverwriteMode": "dynamic"}
 
 
-def _write_partition(df: DataFrame, path: str, column: str) -> None:
+def replace_partitions(df: DataFrame, path: str, column: str) -> None:
     """Replace only the partitions of ``column`` present in ``df`` (idempotent per round)."""
     df.write.mode("overwrite").options(**_DYNAMIC).partitionBy(column).parquet(path)
 
@@ -96,12 +96,12 @@ def audit_round(spark: SparkSession, log: DataFrame, state_path: str, round_no:
     flagged = flagged.withColumn("_limit", F.greatest(F.col("_prior"), carry)).where(
         F.col("_lo") < F.col("_limit")
     )
-    _write_partition(flagged.select(id_col).withColumn("round", F.lit(round_no)), f"{state_path}/flagged", "round")
+    replace_partitions(flagged.select(id_col).withColumn("round", F.lit(round_no)), f"{state_path}/flagged", "round")
     seen = new.agg(F.max(id_col).alias("max_id"), F.max(date_col).alias("max_date")).first()
     max_id = seen["max_id"] if seen["max_id"] is not None else prev_id
     max_date = max([d for d in (seen["max_date"], prev_date) if d is not None], default=None)
     mark = spark.createDataFrame([(round_no, max_id, max_date)], "round int, max_id long, max_date date")
-    _write_partition(mark, f"{state_path}/marks", "round")
+    replace_partitions(mark, f"{state_path}/marks", "round")
 
 
 def flagged_ids(spark: SparkSession, state_path: str, id_col: str = "entry_id") -> DataFrame:
@@ -118,8 +118,11 @@ def refresh_history(calls: DataFrame, dates: list | DataFrame | None, history_pa
 
     History is Parquet partitioned by date; partitions of other dates are left
     alone, and an empty ``dates`` list changes nothing.  ``None`` means every
-    non-null call date.
+    non-null call date and every date in the history.  Each refreshed date also
+    gets a row with a count of 0, which readers skip: it replaces the partition
+    of a date that no longer has calls.
     """
+    spark, refreshed = calls.sparkSession, None
     if isinstance(dates, list) and not dates:
         return
     chosen = calls.where(F.col("call_date").isNotNull())
@@ -133,14 +136,24 @@ def refresh_history(calls: DataFrame, dates: list | DataFrame | None, history_pa
         .agg(F.count(F.lit(1)).alias("count"))
         .withColumn("stat_date_time", stamp_column(run_at))
     )
-    _write_partition(counts, history_path, "date")
+    if isinstance(dates, DataFrame):
+        refreshed = dates.select(F.col("call_date").alias("date")).distinct()
+    elif dates is not None:
+        refreshed = spark.createDataFrame([(d,) for d in dates], "date date")
+    elif _exists(spark, history_path):
+        refreshed = reliable_checkpoint(read_history(spark, history_path).select("date").distinct())
+    if refreshed is not None:
+        counts = counts.unionByName(refreshed.select(
+            "date", F.lit(None).cast(counts.schema["oper_id"].dataType).alias("oper_id"),
+            F.lit(0).cast("long").alias("count"), stamp_column(run_at).alias("stat_date_time")))
+    replace_partitions(counts, history_path, "date")
 
 
 HISTORY_SCHEMA = "oper_id int, count long, stat_date_time string, date date"
 
 
 def read_history(spark: SparkSession, history_path: str) -> DataFrame:
-    h = spark.read.schema(HISTORY_SCHEMA).parquet(history_path)
+    h = spark.read.schema(HISTORY_SCHEMA).parquet(history_path).where(F.col("count") > 0)
     return h.select("date", "oper_id", F.col("count").cast("long"), "stat_date_time")
 
 
@@ -165,16 +178,19 @@ def incremental_refresh(spark: SparkSession, calls: DataFrame, history_path: str
                         run_at) -> list | DataFrame | None:
     """Recompute only dates that received calls since the stored high-water arrival time.
 
-    The first run (no state) computes every date.  The highest received_at
-    processed is stored durably after the history is written.
+    The first run (no state) computes every date.  The latest received_at is
+    read first and only calls up to it are counted, so calls that arrive during
+    the run are left for the next one.  It is stored after the history is written.
     """
+    top = calls.agg(F.max("received_at")).first()[0]
+    if top is not None:
+        calls = calls.where(F.col("received_at") <= ntz_literal(top))
     high = None
     if _exists(spark, f"{state_path}/high_water"):
         row = spark.read.parquet(f"{state_path}/high_water").agg(F.max("received_at").alias("h")).first()
         high = row["h"]
     dates = None if high is None else dates_received_after(calls, high)
     refresh_history(calls, dates, history_path, run_at)
-    top = calls.agg(F.max("received_at").alias("received_at"))
-    top.write.mode("append").parquet(f"{state_path}/high_water")
+    spark.createDataFrame([(top,)], "received_at timestamp_ntz").write.mode("append").parquet(f"{state_path}/high_water")
     return dates
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from ledgerlens.operators.calls import CALL_COLUMNS, latest_versions, validate_calls
-from ledgerlens.session import checkpoint_root, reliable_checkpoint
 
 CALLS_SCHEMA = T.StructType([
     T.StructField("call_date", T.DateType()),
@@ -34,26 +33,32 @@ def validate_calls_job(spark: SparkSession, source: str, accepted_path: str, qua
     return spark.read.parquet(accepted_path).select(*CALL_COLUMNS)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+def _versions(spark: SparkSession, target: str, file: str = "") -> list[int]:
+    """Numbers of the versions under ``target`` that hold ``file``, ascending."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    root = hadoop.Path(target)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = [v.getPath().getName() for v in fs.listStatus(root)] if fs.exists(root) else []
+    return sorted(int(v[1:]) for v in found if v[1:].isdigit() and fs.exists(hadoop.Path(f"{target}/{v}/{file}".rstrip("/"))))
+
+
+def read_latest_calls(spark: SparkSession, target: str) -> DataFrame | None:
+    """The latest-version table as last merged, None before the first merge."""
+    complete = _versions(spark, target, "_SUCCESS")
+    return spark.read.parquet(f"{target}/v{complete[-1]}") if complete else None
 
 
 def upsert_calls(spark: SparkSession, incoming: DataFrame, target: str) -> DataFrame:
     """Merge ``incoming`` into the latest-version table at ``target`` and return the table.
 
     New keys are inserted and older versions replaced; merging the same input
-    again yields the same rows.  The merged result is checkpointed (reliable,
-    in the shared checkpoint folder) before it replaces the target, so the
-    write never reads the files it replaces.
+    again yields the same rows.  Each merge writes a new folder, which readers
+    take up once it is complete, so a merge that fails leaves the table as it
+    was.  Earlier folders stay until the table's owner removes them.
     """
-    checkpoint_root(spark)
-    batch = incoming.select(*CALL_COLUMNS)
-    if _exists(spark, target):
-        batch = spark.read.parquet(target).select(*CALL_COLUMNS).unionByName(batch)
-        merged = reliable_checkpoint(latest_versions(batch))
-    else:
-        merged = latest_versions(batch)
-    merged.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    batch, stored = incoming.select(*CALL_COLUMNS), read_latest_calls(spark, target)
+    if stored is not None:
+        batch = stored.select(*CALL_COLUMNS).unionByName(batch)
+    path = f"{target}/v{max(_versions(spark, target), default=0) + 1}"
+    latest_versions(batch).write.parquet(path)
+    return spark.read.parquet(path)

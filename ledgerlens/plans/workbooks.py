@@ -53,8 +53,8 @@ class WorkbookRefresh:
         counts = reliable_checkpoint(stat_oper_counts(calls.withColumnRenamed("date", "call_date"), snap))
         write_workbooks(calls, f"{self.out_folder}/calls")
         totals = totals_from_oper_counts(counts).orderBy(F.col("date").desc())
-        write_workbooks(stamp_run_time(totals, run_at).coalesce(1), f"{self.out_folder}/stat_total")
-        write_workbooks(stamp_run_time(order_stat_oper(counts), run_at).coalesce(1), f"{self.out_folder}/stat_oper")
+        write_workbooks(stamp_run_time(totals, run_at), f"{self.out_folder}/stat_total")
+        write_workbooks(stamp_run_time(order_stat_oper(counts), run_at), f"{self.out_folder}/stat_oper")
         write_workbooks(pending.limit(0), f"{self.out_folder}/dates")
 
     def read_oper(self) -> DataFrame:

@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerlens.operators.calls import stat_oper_counts
 from ledgerlens.operators.pending import PendingDates
 from ledgerlens.plans.ingest import CALLS_SCHEMA
-from ledgerlens.session import reliable_checkpoint
-from ledgerlens.streaming.common import file_stream, path_exists, write_batch_partition
+from ledgerlens.streaming.common import file_stream, write_batch_partition
 
 
 DAILY_COUNTS = "date date, on_time long, late long, max_received timestamp_ntz, batch_id long"
-PENDING_COUNTS = "oper_id int, count long, last_batch long, date date"
+PENDING_COUNTS = "date date, oper_id int, count long, batch_id long"
 
 
 def is_late(lateness_days: int) -> F.Column:
@@ -70,41 +70,25 @@ def read_daily_counts(spark: SparkSession, out: str, lateness_days: int = 3) ->
 
 def start_pending_counts(spark: SparkSession, source: str, pending: DataFrame, out: str, checkpoint: str,
                          files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Keep (date, oper_id, count) current for the pending dates, upserting once per micro-batch.
+    """Keep (date, oper_id, count) current for the pending dates.
 
-    The pending list is read once when the stream starts.  The stored table is
-    partitioned by date and every row carries the id of the micro-batch that
-    last wrote its date, so a replayed micro-batch skips dates it already
-    applied.  Each upsert is checkpointed before it replaces the partitions it
-    read.
+    The pending list is read once when the stream starts.  Each micro-batch
+    writes its own counts to its own partition and readers sum them, so a
+    replayed micro-batch replaces what it wrote and earlier counts are never
+    rewritten.
     """
     snap = PendingDates.snapshot(pending)
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        from ledgerlens.operators.calls import stat_oper_counts
-
-        delta = stat_oper_counts(batch, snap.for_session(batch.sparkSession))
-        table = f"{out}/counts"
-        if path_exists(spark, table):
-            current = spark.read.schema(PENDING_COUNTS).parquet(table)
-            applied = current.where(F.col("last_batch") >= batch_id).select("date").distinct()
-            delta = delta.join(applied, "date", "left_anti")
-            touched = delta.select("date").distinct()
-            base = current.join(touched, "date", "left_semi").select("date", "oper_id", "count")
-            merged = base.unionByName(delta).groupBy("date", "oper_id").agg(F.sum("count").alias("count"))
-        else:
-            merged = delta
-        merged = reliable_checkpoint(merged.withColumn("last_batch", F.lit(batch_id).cast("long")))
-        (
-            merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("date").parquet(table)
-        )
+    def count(batch: DataFrame, batch_id: int) -> None:
+        write_batch_partition(stat_oper_counts(batch, snap.for_session(batch.sparkSession)), f"{out}/counts", batch_id)
 
     stream = file_stream(spark, source, CALLS_SCHEMA, files_per_batch)
-    writer = stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(count).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
 def read_pending_counts(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.schema(PENDING_COUNTS).parquet(f"{out}/counts").select("date", "oper_id", "count")
+    """(date, oper_id, count) summed over micro-batches."""
+    parts = spark.read.schema(PENDING_COUNTS).parquet(f"{out}/counts")
+    return parts.groupBy("date", "oper_id").agg(F.sum("count").alias("count"))

@@ -4,12 +4,14 @@ import datetime as dt
 import os
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import backdating
 from ledgerlens.plans import incremental, restartable
+from ledgerlens.plans.daily import run_daily_statistics
 from ledgerlens.plans.history import HistoryRefresh
-from ledgerlens.plans.ingest import upsert_calls
+from ledgerlens.plans.ingest import read_latest_calls, upsert_calls
 from ledgerlens.session import fresh_dir
 from tests.test_samples import sample_calls
 
@@ -33,6 +35,9 @@ def test_upsert_keeps_latest_and_is_idempotent(spark):
                             ("ZZ", None, None, None, T0)], key=str)
     second = sorted(map(tuple, upsert_calls(spark, df, target).collect()), key=str)
     assert second == first
+    spark.range(1).write.parquet(f"{target}/v3/unfinished")  # a merge that stopped half-way
+    assert sorted(map(tuple, read_latest_calls(spark, target).collect()), key=str) == first
+    assert sorted(map(tuple, upsert_calls(spark, df, target).collect()), key=str) == first
 
 
 def counting_function(folder):
@@ -47,14 +52,16 @@ def test_restart_skips_finished_rounds(spark, tmp_path):
     queue = spark.createDataFrame([(i, i) for i in range(1, 41)], "pos long, value int")
     out = fresh_dir(spark, "test-restart")
     f = counting_function(str(tmp_path))
-    assert not restartable.run_batched_map(spark, queue, out, f, size=4, rounds=5, max_rounds=2)
+    assert not restartable.run_batched_map(spark, queue, out, f, size=4, batches_per_round=2, max_rounds=2)
     partial = restartable.read_results(spark, out).count()
     assert 0 < partial < 40
-    assert restartable.run_batched_map(spark, queue, out, f, size=4, rounds=5)
+    assert restartable.run_batched_map(spark, queue, out, f, size=4, batches_per_round=2)
     got = restartable.read_results(spark, out).collect()
     assert [r["result"] for r in got] == [100 * i for i in range(1, 41)]
     calls = Counter(name.split("-")[-1] for name in os.listdir(tmp_path))
     assert sum(calls.values()) == 40
+    with pytest.raises(ValueError, match="batches_per_round"):
+        restartable.run_batched_map(spark, queue, out, f, size=5, batches_per_round=2)
 
 
 def test_audit_rounds_equal_one_pass_and_rerun_is_noop(spark):
@@ -134,3 +141,33 @@ def test_incremental_refresh_recomputes_only_touched_dates(spark):
         (dt.date(2023, 3, 1), 1, 2, "02.01.2024 00:00:00"), (dt.date(2023, 3, 1), 2, 1, "02.01.2024 00:00:00"),
         (dt.date(2023, 3, 2), 1, 1, "01.01.2024 00:00:00"), (dt.date(2023, 3, 6), None, 1, "02.01.2024 00:00:00"),
     ], key=str)
+
+
+def test_history_drops_a_refreshed_date_without_calls(spark):
+    calls = sample_calls(spark)
+    path = fresh_dir(spark, "test-stale")
+    incremental.refresh_history(calls, None, path, T0)
+    dates = sorted({r.date for r in incremental.read_history(spark, path).collect()})
+    left = calls.where(F.col("call_date") != dates[0])
+    incremental.refresh_history(left, dates[:1], path, T0)
+    assert sorted({r.date for r in incremental.read_history(spark, path).collect()}) == dates[1:]
+    incremental.refresh_history(left.where(F.col("call_date") != dates[1]), None, path, T0)
+    assert sorted({r.date for r in incremental.read_history(spark, path).collect()}) == dates[2:]
+
+
+def test_daily_statistics_count_latest_versions_and_empty_the_list(spark):
+    day, other = dt.date(2023, 3, 1), dt.date(2023, 3, 2)
+    rows = [(day, "a1", "x.wav", 7, T0), (day, " A1", "x.wav", 8, T0 + dt.timedelta(hours=1)), (day, "b2", None, 7, T0),
+            (day, "b2", None, 7, T0), (day, "c3", None, 7, T0), (other, "C3", None, 7, T0 + dt.timedelta(hours=1)),
+            (None, "d4", None, 7, T0), (day, "e5", None, None, T0), (day, " ", None, 7, T0)]
+    calls = spark.createDataFrame(rows, "call_date date, call_id string, audio_file string, oper_id int, "
+                                        "received_at timestamp_ntz")
+    base = fresh_dir(spark, "test-daily")
+    spark.createDataFrame([(day,), (day,), (None,)], "call_date date").write.parquet(f"{base}/pending")
+    got = run_daily_statistics(spark, calls, f"{base}/pending", base, T0)
+    want = [(day, 8, 1, "01.01.2024 00:00:00"), (day, 7, 1, "01.01.2024 00:00:00")]
+    assert [tuple(r) for r in got.collect()] == want
+    assert sorted(map(tuple, spark.read.parquet(f"{base}/stat_oper").collect())) == sorted(want)
+    assert [tuple(r)[:2] for r in spark.read.parquet(f"{base}/stat_total").collect()] == [(day, 2)]
+    assert sorted(r.reason for r in spark.read.parquet(f"{base}/rejected").collect()) == ["no_call_id", "no_date", "no_oper"]
+    assert spark.read.parquet(f"{base}/pending").count() == 0
