@@ -6,7 +6,10 @@ signature; a component keeps the earliest.  A run is left as soon as its next ar
 too late for all components, so most runs cost one draw.  Two texts agree in a component with a
 chance equal to their probability Jaccard similarity.
 
-Texts with equal words are one text from then on.  Texts that agree in a band of components are
+If one text repeats a passage much more often than the other, their weights differ although their
+sets of runs are alike.  So each text has a second signature, in which every run weighs the same.
+
+Texts with equal words are one text from then on.  Texts that agree in a band of either signature are
 candidates, and count as near duplicates if they share at least 80% of their runs of words.
 Classes are the connected components of such pairs.
 """
@@ -30,7 +33,8 @@ from ledgerlens.sources.tables import read_table
 
 SHINGLE = 5
 SIMILARITY = 0.8
-BANDS, ROWS = 21, 6  # at a similarity of 0.8, 99.8% of pairs agree in a band; at 0.4, 8%
+BANDS, ROWS = 21, 6  # of a signature; at a similarity of 0.8, 99.8% of pairs agree in a band; at 0.4, 8%
+ALL_BANDS = 2 * BANDS  # of a text
 CELL = 400  # texts that a task compares with each other
 
 
@@ -60,11 +64,14 @@ def _shingles(words: Words, codes: np.ndarray, size: int = SHINGLE) -> tuple[np.
     return np.concatenate([runs[whole], np.array(alone, np.uint64)]), np.concatenate([texts[:len(runs)][whole], short])
 
 
-def signatures(runs: np.ndarray, texts: np.ndarray, n_texts: int, length: int = BANDS * ROWS) -> np.ndarray:
-    """ProbMinHash signatures, one row for each text; all 0 for a text without runs of words."""
+def signatures(runs: np.ndarray, texts: np.ndarray, n_texts: int, weighted: bool, length: int = BANDS * ROWS) -> np.ndarray:
+    """ProbMinHash signatures, one row for each text; all 0 for a text without runs of words.
+
+    Without repeated runs, a text has the same signature whether ``weighted`` or not.
+    """
     keys = np.sort((texts.astype(np.uint64) << np.uint64(40)) | (runs >> np.uint64(24)))
     first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, np.int64)
-    weight = np.diff(np.append(first, len(keys))).astype(float)
+    weight = np.diff(np.append(first, len(keys))).astype(float) if weighted else np.ones(len(first))
     text, run = (keys[first] >> np.uint64(40)).astype(np.int64), keys[first] & np.uint64((1 << 40) - 1)
     earliest, winner = np.full(n_texts * length, np.inf), np.zeros(n_texts * length, np.uint64)
     limit, time, arrival = np.full(n_texts, np.inf), np.zeros(len(run)), 0
@@ -98,9 +105,10 @@ def fingerprints(docs: DataFrame) -> DataFrame:
         for block in text_blocks(batches):
             words = split_words(block["text"])
             codes = _word_codes(words)
-            bands = _bands(signatures(*_shingles(words, codes), block.num_rows))
+            runs, texts = _shingles(words, codes)
+            bands = np.hstack([_bands(signatures(runs, texts, block.num_rows, weighted)) for weighted in (True, False)])
             keys = [xxhash.xxh3_128_digest(codes[a:b].tobytes()) if a < b else None for a, b in zip(words.starts[:-1], words.starts[1:])]
-            listed = pa.ListArray.from_arrays(pa.array(np.arange(0, bands.size + 1, BANDS, dtype=np.int32)), pa.array(bands.ravel()))
+            listed = pa.ListArray.from_arrays(pa.array(np.arange(0, bands.size + 1, ALL_BANDS, dtype=np.int32)), pa.array(bands.ravel()))
             yield pa.RecordBatch.from_arrays([block["doc_id"], pa.array(keys, pa.binary()), listed],
                                              ["doc_id", "words_key", "bands"])
 
@@ -133,7 +141,7 @@ def _link(cell: Iterable[Text], among_members: bool) -> Iterator[tuple[int, int]
     """
     members: list[Text] = []
     group: list[int] = []
-    bands = np.zeros((CELL, BANDS), np.int64)
+    bands = np.zeros((CELL, ALL_BANDS), np.int64)
     for text in cell:
         compared = len(members) if text.visits or among_members else 0
         candidates = np.flatnonzero((bands[:compared] == text.bands).any(axis=1)).tolist()
@@ -162,7 +170,7 @@ def _links(rows: DataFrame, among_members: bool) -> DataFrame:
             runs, texts = _shingles(words, _word_codes(words))
             order = np.argsort(texts, kind="stable")
             own = np.split(runs[order], np.cumsum(np.bincount(texts, minlength=block.num_rows))[:-1])
-            bands = block["bands"].flatten().to_numpy().reshape(-1, BANDS)
+            bands = block["bands"].flatten().to_numpy().reshape(-1, ALL_BANDS)
             for i, (group, cell, doc_id, visits, known) in enumerate(zip(*(block[c].to_pylist() for c in ("candidates", "cell", "doc_id", "visits", "known")))):
                 yield (group, cell), Text(doc_id, visits, bands[i], np.unique(own[i]), known)
 
@@ -177,7 +185,7 @@ def _links(rows: DataFrame, among_members: bool) -> DataFrame:
 
 def _candidates(texts: DataFrame) -> DataFrame:
     """Columns node and component: the texts that bands connect, before verification."""
-    banded = texts.select(F.col("doc_id").alias("a"), F.explode("bands").alias("band"))
+    banded = texts.select(F.col("doc_id").alias("a"), F.explode(F.array_distinct("bands")).alias("band"))
     shared = banded.groupBy("band").agg(F.min("a").alias("b"), F.count("*").alias("n")).where("n > 1").drop("n")
     return components(banded.join(shared, "band").select("a", "b"))
 

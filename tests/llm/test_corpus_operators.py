@@ -98,6 +98,15 @@ def test_near_duplicates_equal_all_pairs(spark, docs, monkeypatch, cell):
     assert {r["doc_id"]: r["class_id"] for r in found.collect()} == plain_classes(rows)
 
 
+def test_near_duplicates_where_one_copy_repeats_a_line(spark):
+    rows = []
+    for k in range(5):
+        article, line = prose(60 + k, 300), prose(80 + k, 12)
+        rows += [(2 * k, f"{article}\n{line}"), (2 * k + 1, "\n".join([article, *[line] * 100]))]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r["doc_id"]: r["class_id"] for r in found.collect()} == plain_classes(rows) == {i: i - i % 2 for i in range(10)}
+
+
 def test_one_of_each_class_stays(docs, no_docs):
     kept = near_duplicates.keep_one_of_each(docs)
     ids = [r["doc_id"] for r in kept.collect()]
