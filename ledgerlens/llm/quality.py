@@ -28,7 +28,6 @@ MAX_REPEATED_PERCENT = 30
 WINDOW = 8
 SYMBOLS = r"[#*$%&|<>]"
 COMMON_SHARE = 0.004  # of a language's words; so a language has at most 250 common words
-MAX_LANGUAGES = 200
 CLASS_LIMIT, CLASS_NOISE, CLASS_MIN_CHARS = 0.17, 2.0, 100
 WORD_LIMIT, WORD_NOISE, WORD_MIN_WORDS = 0.23, 1.0, 50
 
@@ -152,7 +151,7 @@ def _by_language(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, Words
 
 
 def language_references(docs: DataFrame) -> dict[str, Reference]:
-    """References of the most written languages in ``docs`` (columns text and lang), from all its rows.
+    """References of all languages in ``docs`` (columns text and lang), from all its rows.
 
     Counting every word would shuffle as much as the texts hold.  But a word with a share s of a
     language has a share of s / 2 in some partitions, and these hold half of its uses at least.
@@ -176,9 +175,9 @@ def language_references(docs: DataFrame) -> dict[str, Reference]:
 
     counts = "lang string, word string, n long"
     surveyed = reliable_checkpoint(docs.mapInArrow(survey, counts).groupBy("lang", "word").agg(F.sum("n").alias("n")))
-    largest = surveyed.where("word = ' words'").orderBy(F.desc("n"), "lang").limit(MAX_LANGUAGES)
-    totals = {row["lang"]: row["n"] for row in largest.collect() if row["n"]}
-    rows = surveyed.join(F.broadcast(largest.select("lang", F.col("n").alias("total"))), "lang").where(
+    written = surveyed.where("word = ' words' and n > 0").select("lang", F.col("n").alias("total"))
+    totals = {row["lang"]: row["total"] for row in written.collect()}
+    rows = surveyed.join(F.broadcast(written), "lang").where(
         F.col("word").startswith(" ") | (F.col("n") >= COMMON_SHARE / 2 * F.col("total"))).collect()
     classes = {language: np.zeros(N_CLASSES) for language in totals}
     candidates: dict[str, list[str]] = {language: [] for language in totals}

@@ -27,6 +27,17 @@ def docs(spark):
     return spark.createDataFrame([(*row, "a", 1) for row in odd_rows()], SCHEMA + ", size string, stretch int").repartition(3).cache()
 
 
+@pytest.fixture(scope="session")
+def many_languages(spark):
+    """Documents in 230 made-up languages; "rare" has the fewest."""
+    rows = []
+    for k in range(230):
+        draw = random.Random(k)
+        words = ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=5)) for _ in range(12)]
+        rows += [(len(rows) + i, " ".join(draw.choices(words, k=60)), f"l{k}" if k else "rare", "s0", 1) for i in range(8 if k else 6)]
+    return spark.createDataFrame(rows, SCHEMA).repartition(3).cache()
+
+
 @pytest.fixture(scope="session")
 def no_docs(spark):
     return spark.createDataFrame([], SCHEMA)

@@ -38,6 +38,12 @@ def test_quality_rejects_text_unlike_any_language(spark, docs):
     assert {r["doc_id"]: r["kept"] for r in judged.collect()} == {1: True, 2: False, 3: False, 4: False}
 
 
+def test_quality_knows_every_language(many_languages):
+    references = quality.language_references(many_languages)
+    assert len(references) == 230
+    assert quality.keep_good(many_languages, references).where("lang = 'rare'").count() == 6
+
+
 def test_quality_keeps_all_columns_and_takes_an_empty_table(docs, no_docs):
     kept = quality.keep_good(docs, quality.language_references(docs))
     assert kept.columns == docs.columns and 0 < kept.count() < docs.count()
