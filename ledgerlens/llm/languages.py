@@ -22,9 +22,11 @@ from ledgerlens.llm.toxicity import fold
 from ledgerlens.session import ship_package
 from ledgerlens.sources.tables import read_table
 
-MAX_LANGUAGES = 200  # the most frequent ones
 SAMPLE = 500  # documents of each language that its frequencies are learned from
 BUCKETS = 1 << 16  # that the runs of bytes are hashed to
+UNSEEN = 0.1  # what a bucket counts in a language besides its uses
+BLOCK_BYTES, BLOCK_LANGUAGES = 2 << 20, 200  # of text scored at once, and less of it with more languages
+CHUNK = 1 << 25  # words times languages that a step of expectation-maximisation takes at once
 STEPS, SET_STEPS = 8, 3  # of expectation-maximisation over all languages, and for each set
 PENALTY = 3.0  # for each language, times half the logarithm of the number of words
 LARGEST_GAP = 8.0  # by which one word can speak against a language
@@ -32,8 +34,20 @@ UNKNOWN = "und"
 
 
 class Model(NamedTuple):
+    """Logarithms of the chances of the buckets in each language; only seen buckets are listed."""
+
     languages: list[str]
-    chances: np.ndarray  # logarithm of the chance of each bucket in each language
+    starts: np.ndarray  # of each language, where its buckets start; then the number of all
+    buckets: np.ndarray
+    chances: np.ndarray
+    unseen: np.ndarray  # for each language, the same for each bucket that isn't listed
+
+    def of(self, k: int) -> np.ndarray:
+        """For each bucket, the logarithm of its chance in language k."""
+        own = slice(self.starts[k], self.starts[k + 1])
+        chances = np.full(BUCKETS, self.unseen[k], np.float32)
+        chances[self.buckets[own]] = self.chances[own]
+        return chances
 
 
 def _runs(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -64,11 +78,12 @@ def learn(labelled: DataFrame) -> Model:
 
     found = labelled.mapInArrow(count, "lang string, bucket long, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow()
     languages = sorted(pc.unique(found["lang"]).to_pylist())
-    counts = np.full((BUCKETS, len(languages)), 0.1)
-    if languages:
-        place = pc.index_in(found["lang"], pa.array(languages)).to_numpy()
-        counts[found["bucket"].to_numpy(), place] += found["n"].to_numpy()
-    return Model(languages, np.log(counts / counts.sum(axis=0)).astype(np.float32))
+    place = pc.index_in(found["lang"], pa.array(languages, pa.string())).to_numpy().astype(np.int64)
+    order = np.argsort(place, kind="stable")
+    place, n = place[order], found["n"].to_numpy()[order]
+    totals = np.bincount(place, weights=n, minlength=len(languages)) + UNSEEN * BUCKETS
+    return Model(languages, np.searchsorted(place, np.arange(len(languages) + 1)), found["bucket"].to_numpy()[order].astype(np.uint16),
+                 np.log((n + UNSEEN) / totals[place]).astype(np.float32), np.log(UNSEEN / totals).astype(np.float32))
 
 
 def _word_chances(words: Words, model: Model) -> np.ndarray:
@@ -77,9 +92,10 @@ def _word_chances(words: Words, model: Model) -> np.ndarray:
     bounds = np.concatenate([[0], np.cumsum(lengths)])
     sums = np.zeros((len(lengths), len(model.languages)), np.float32)
     for k in range(len(model.languages)):
-        total = np.concatenate([[0.0], np.cumsum(model.chances[runs, k], dtype=np.float64)])
+        total = np.concatenate([[0.0], np.cumsum(model.of(k)[runs], dtype=np.float64)])
         sums[:, k] = total[bounds[1:]] - total[bounds[:-1]]
-    return np.exp(np.maximum(sums - sums.max(axis=1, keepdims=True), -LARGEST_GAP))
+    sums -= sums.max(axis=1, keepdims=True)
+    return np.exp(np.maximum(sums, -LARGEST_GAP, out=sums), out=sums)
 
 
 def mixtures(texts: pa.Array, model: Model) -> tuple[np.ndarray, np.ndarray]:
@@ -89,17 +105,24 @@ def mixtures(texts: pa.Array, model: Model) -> tuple[np.ndarray, np.ndarray]:
     shares, chosen = np.full((n, k), 1 / max(1, k)), np.zeros((n, k), bool)
     if not len(filled) or not k:
         return shares, chosen
-    chances = _word_chances(words, model)[words.ids]
-    starts, counts = words.starts[filled], words.counts[filled]
+    chances, counts = _word_chances(words, model), words.counts[filled]
     owner = np.repeat(np.arange(len(filled)), counts)
+    size = max(1, CHUNK // k)
+    chunks = [(words.ids[i:i + size], own := owner[i:i + size], np.flatnonzero(np.diff(own, prepend=-1))) for i in range(0, len(owner), size)]
 
     def improve(mixed: np.ndarray, steps: int) -> tuple[np.ndarray, np.ndarray]:
         """Proportions after so many steps, and the log likelihood of those before the last."""
         for _ in range(steps):
-            parts = chances * mixed[owner]
-            total = parts.sum(axis=1)
-            mixed = (np.add.reduceat(parts / total[:, None], starts) / counts[:, None]).astype(np.float32)
-        return mixed, np.add.reduceat(np.log(total), starts)
+            sums, likelihood = np.zeros_like(mixed), np.zeros(len(mixed))
+            for ids, own, starts in chunks:
+                parts = chances[ids]
+                parts *= mixed[own]
+                total = parts.sum(axis=1)
+                parts /= total[:, None]
+                sums[own[starts]] += np.add.reduceat(parts, starts)
+                likelihood[own[starts]] += np.add.reduceat(np.log(total), starts)
+            mixed = (sums / counts[:, None]).astype(np.float32)
+        return mixed, likelihood
 
     mixed, _ = improve(np.full((len(filled), k), 1 / k, np.float32), STEPS)
     rank = np.argsort(np.argsort(-mixed, axis=1, kind="stable"), axis=1, kind="stable")
@@ -127,7 +150,8 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         languages = np.array([*shared.value.languages, UNKNOWN], object)
-        for block in text_blocks(batches, limit=2 << 20):
+        limit = BLOCK_BYTES * BLOCK_LANGUAGES // max(BLOCK_LANGUAGES, len(languages))
+        for block in text_blocks(batches, limit=limit):
             shares, chosen = mixtures(block["text"], shared.value)
             known = pc.fill_null(pc.match_substring_regex(block["text"], r"\pL"), False).to_numpy(zero_copy_only=False) & (len(languages) > 1)
             first = np.where(known, shares.argmax(axis=1) if len(languages) > 1 else 0, len(languages) - 1)
@@ -153,8 +177,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of each document of the table ``documents``, learned from four of its five parts."""
     docs = read_table(spark, folder, "documents")
     known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & (fold(F.col("doc_id"), 5) != 0))
-    frequent = F.broadcast(known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).select("lang"))
-    chosen = F.broadcast(draw_by(known.select("doc_id", "lang").join(frequent, "lang"), "lang", SAMPLE).select("doc_id"))
+    chosen = F.broadcast(draw_by(known.select("doc_id", "lang"), "lang", SAMPLE).select("doc_id"))
     model = learn(known.join(chosen, "doc_id").select("lang", "text"))
     found = identify(docs, model)
     return found.select("doc_id", (fold(F.col("doc_id"), 5) == 0).alias("held_out"), "lang_pred", "score", "languages")

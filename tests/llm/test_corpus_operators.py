@@ -154,6 +154,18 @@ def test_languages_of_single_and_mixed_texts(spark, no_docs):
     assert {r["lang_pred"] for r in languages.identify(spark.createDataFrame(rows, "doc_id long, text string"), nothing).collect()} == {"und"}
 
 
+def test_every_labelled_language_can_be_predicted(spark, many_languages, tmp_path, monkeypatch):
+    many_languages.write.parquet(str(tmp_path / "documents.parquet"))
+    found = languages.document_languages(spark, str(tmp_path)).join(many_languages, "doc_id").collect()
+    assert len(found) == many_languages.count() and all(r["lang_pred"] == r["lang"] for r in found)
+    texts = many_languages.where("lang in ('rare', 'l1', 'l2')")
+    model, asked = languages.learn(texts), texts.toArrow()["text"].combine_chunks()
+    whole, chosen = languages.mixtures(asked, model)
+    monkeypatch.setattr(languages, "CHUNK", 100)  # so that a text lies in two chunks
+    parts, also = languages.mixtures(asked, model)
+    assert abs(whole - parts).max() < 1e-4 and (chosen == also).all()
+
+
 # These sentences are made up; in the toxic ones a group is often named.
 def test_neutral_mentions_of_a_group_are_not_toxic(spark, no_docs):
     rows = [(f"{prose(i, 12)} muslims {prose(i + 900, 6)}" + (" idiots" if i % 2 else ""), 1) for i in range(60)]
