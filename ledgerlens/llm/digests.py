@@ -6,6 +6,9 @@ documents share have little entropy and rank last.  A window that is the rarest
 often enough is selected.  The selected features go to a chain of Bloom filters, a new one after
 every FEATURES; two digests are as alike as the bits of their filters overlap, beyond what chance
 gives.
+
+A short text has too few windows to choose from.  So it has a second chain, of all its runs of a few
+bytes, and two texts that both have one are compared by it.  All others are compared by their windows.
 """
 
 from __future__ import annotations
@@ -26,7 +29,8 @@ from ledgerlens.session import ship_package, shuffle_partitions
 from ledgerlens.sources.tables import read_table
 
 WINDOW = 32  # bytes of a feature, and windows of a neighbourhood
-SHORT = 4 * WINDOW  # bytes; a shorter text has too few windows to choose from, so all its runs of 8 bytes count
+RUN = 8  # bytes of a run
+SHORT = 8 * WINDOW  # bytes; a shorter text has a chain of its runs too
 POPULAR = 8  # neighbourhoods in which a selected window is the rarest
 BITS, HASHES, FEATURES = 2048, 5, 160
 
@@ -64,13 +68,21 @@ def select(ranks: np.ndarray) -> np.ndarray:
     return np.flatnonzero(won >= min(POPULAR, won.max()))
 
 
-def filters(text: bytes, ranks: np.ndarray) -> list[int]:
-    """The chain of Bloom filters of a text, each as an integer of BITS bits."""
-    letters = np.frombuffer(text.ljust(8, b"\0") if text else b"", np.uint8)
-    if len(text) < SHORT:
-        windows = np.lib.stride_tricks.sliding_window_view(letters, 8) if text else np.zeros((0, 8), np.uint8)
-    else:
-        windows = np.lib.stride_tricks.sliding_window_view(letters, WINDOW)[select(ranks)]
+class Chains(NamedTuple):
+    """The Bloom filters of a text, each as an integer of BITS bits."""
+
+    windows: list[int]
+    runs: list[int]  # none for a text of SHORT bytes or more
+
+
+def filters(text: bytes, ranks: np.ndarray) -> Chains:
+    view = np.lib.stride_tricks.sliding_window_view
+    windows = _chain(view(np.frombuffer(text, np.uint8), WINDOW)[select(ranks)]) if len(ranks) else []
+    runs = _chain(view(np.frombuffer(text.ljust(RUN, b"\0"), np.uint8), RUN)) if 0 < len(text) < SHORT else []
+    return Chains(windows, runs)
+
+
+def _chain(windows: np.ndarray) -> list[int]:
     hashed = np.zeros(len(windows), np.uint64)
     for part in np.ascontiguousarray(windows).view("<u8").T:
         hashed = (hashed ^ part) * np.uint64(0x9E3779B97F4A7C15)
@@ -82,10 +94,15 @@ def filters(text: bytes, ranks: np.ndarray) -> list[int]:
     return [int.from_bytes(x.tobytes(), "big") for x in np.packbits(chain, axis=1)]
 
 
-def likeness(a: list[int], b: list[int]) -> float:
-    """0 to 1: how far the bits of the shorter chain lie in the best filters of the other, beyond chance."""
+def likeness(a: Chains, b: Chains) -> float:
+    """0 to 1: how alike two texts are by the kind of feature that both have."""
     if a == b:
         return 1.0
+    return _overlap(a.runs, b.runs) if a.runs and b.runs else _overlap(a.windows, b.windows)
+
+
+def _overlap(a: list[int], b: list[int]) -> float:
+    """How far the bits of the shorter chain lie in the best filters of the other, beyond chance."""
     if len(a) > len(b) or len(a) == len(b) and a > b:
         a, b = b, a
     total = score = 0.0
@@ -99,14 +116,16 @@ def likeness(a: list[int], b: list[int]) -> float:
     return min(1.0, score / total) if total else 0.0
 
 
-def written(chain: list[int]) -> str:
-    return base64.b64encode(b"".join(x.to_bytes(BITS // 8, "big") for x in chain)).decode()
+def written(chains: Chains) -> str:
+    """The filters of the windows in base64, and after a dot those of the runs, if there are any."""
+    windows, runs = (base64.b64encode(b"".join(x.to_bytes(BITS // 8, "big") for x in chain)).decode() for chain in chains)
+    return f"{windows}.{runs}" if runs else windows
 
 
 class Digest(NamedTuple):
     text: str
     ranks: np.ndarray
-    chain: list[int]
+    chain: Chains
 
     @classmethod
     def of(cls, text: str) -> Digest:
@@ -114,7 +133,7 @@ class Digest(NamedTuple):
         return cls(text, ranks, filters(text.encode(), ranks))
 
 
-def edit(one: Digest, other: Digest) -> tuple[str, list[int]]:
+def edit(one: Digest, other: Digest) -> tuple[str, Chains]:
     """The text with its last quarter replaced by the start of the other, and its filters.
 
     Windows inside either text have the entropy that they have there; only those across the seam

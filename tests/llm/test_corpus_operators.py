@@ -144,6 +144,14 @@ def test_digests_know_edited_texts(spark, docs, no_docs):
     assert digests.digests(docs).count() == docs.count() and digests.digests(no_docs).count() == 0
 
 
+def test_digests_of_near_copies_of_any_length():
+    for size in range(40, 400, 4):
+        text, longer, other = prose(size, 100)[:size], prose(size, 100)[:size] + " end", prose(size + 1000, 100)[:size]
+        own = digests.Digest.of(text).chain
+        assert digests.likeness(own, digests.Digest.of(longer).chain) > 0.7 > digests.likeness(own, digests.Digest.of(other).chain)
+    assert digests.likeness(digests.Digest.of("").chain, digests.Digest.of("short").chain) == 0
+
+
 def test_languages_of_single_and_mixed_texts(spark, no_docs):
     known = spark.createDataFrame([(lang, prose(i, 80, lang)) for i in range(40) for lang in ("en", "de")], "lang string, text string")
     rows = [(1, prose(500, 50)), (2, prose(501, 50, "de")), (3, prose(502, 60) + " " + prose(503, 40, "de")), (4, None), (5, "12 + 3"), (6, "")]
