@@ -16,10 +16,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.blocks import long_array
+from ledgerlens.llm.samples import least_draws
 from ledgerlens.session import reliable_checkpoint, ship_package
 from ledgerlens.sources.tables import read_table
 
@@ -101,9 +102,13 @@ def whole_numbers(vectors: DataFrame) -> DataFrame:
     return vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding").mapInArrow(convert, "vec_id long, point binary")
 
 
-def _draw(seed: int) -> list[Column]:
-    """A fixed shuffle of the vectors; those without an id come last."""
-    return [F.sha2(F.concat(F.lit(f"{seed}:"), F.col("vec_id").cast("string")), 256).asc_nulls_last(), F.col("point")]
+def drawn(points: DataFrame, size: int, seed: int) -> np.ndarray:
+    """The first ``size`` points of a fixed shuffle, in its order; those without a vec_id come last."""
+    digest = F.sha2(F.concat(F.lit(f"{seed}:"), F.col("vec_id").cast("string")), 256)
+    draw = F.conv(F.substring(digest, 1, 15), 16, 10).cast("long")
+    shuffled = points.select(F.lit(0).alias("all"), F.coalesce(draw, F.lit(1 << 60)).alias("draw"), F.coalesce(digest, F.lit("none")).alias("digest"), "point")
+    chosen = sorted((row["digest"], row["point"]) for row in least_draws(shuffled, "all", size).collect())
+    return np.array([np.frombuffer(point, np.int32) for _, point in chosen], np.int64).reshape(-1, SIZE)
 
 
 def curve_blocks(points: DataFrame, grid: Grid) -> DataFrame:
@@ -178,12 +183,12 @@ def cluster(vectors: DataFrame, clusters: int = CLUSTERS, rounds: int = ROUNDS,
     """
     ship_package()
     points = whole_numbers(vectors)
-    drawn = np.array([np.frombuffer(row["point"], np.int32) for row in points.orderBy(*_draw(seed)).limit(max(SAMPLE, clusters)).collect()], np.int64).reshape(-1, SIZE)
-    centroids = drawn[:clusters]
+    sample = drawn(points, max(SAMPLE, clusters), seed)
+    centroids = sample[:clusters]
     schema = "vec_id long, cluster int, distance long"
-    if not len(drawn):
+    if not len(sample):
         return vectors.sparkSession.createDataFrame([], schema), centroids
-    blocks = reliable_checkpoint(curve_blocks(points, Grid.over(drawn)))
+    blocks = reliable_checkpoint(curve_blocks(points, Grid.over(sample)))
     for _ in range(rounds):
         centroids = _moved(blocks, centroids)
 
