@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlens.plans.refresh import DatabaseRefresh
 from ledgerlens.session import fresh_dir, local_path
@@ -19,7 +20,7 @@ def job(spark):
     dates = spark.createDataFrame([(dt.date(2022, 1, 20),), (dt.date(2022, 1, 18),), (None,)], "date date")
     jdbc.overwrite(calls, conn, "calls")
     jdbc.overwrite(dates, conn, "dates")
-    return DatabaseRefresh(spark, conn, "calls", "dates", "stat_total", "stat_oper", "oper_id", 2)
+    return DatabaseRefresh(spark, conn, "calls", "dates", "stat_total", "stat_oper", num_partitions=2)
 
 
 def test_refresh_writes_both_and_clears_list(spark, job):
@@ -63,6 +64,25 @@ def test_parallel_reads_give_the_same_rows(spark, job):
     assert len(rows[0]) == 18
 
 
+def test_parallel_reads_are_even(spark):
+    """One value and the nulls of the first column each hold a third of all rows, and a few ids lie far off."""
+    rows = spark.range(6000).selectExpr(
+        "CASE WHEN id % 3 = 0 THEN NULL WHEN id % 3 = 1 THEN 70 WHEN id % 500 = 2 THEN 9000000000000000000 - id ELSE id DIV 100 END AS oper_id",
+        "DATE'2023-02-06' + CAST(id % 84 AS INT) AS call_date", "TIMESTAMP_NTZ'2023-02-06 10:00:00' + make_dt_interval(CAST(id % 50 AS INT)) AS received_at",
+        "CAST(id AS DOUBLE) / 7 AS cost", "id")
+    conn = jdbc.Connection.embedded_derby(local_path(fresh_dir(spark, "even-db")))
+    jdbc.overwrite(rows, conn, "skewed")
+    for split_by in (["oper_id", "call_date"], "cost", "received_at", ["oper_id", "received_at"], "id"):
+        found = jdbc.read_table(spark, conn, "skewed", split_by, 12)
+        sizes = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == 6000 and found.select("id").distinct().count() == 6000
+        assert max(sizes) <= 2 * 6000 / found.rdd.getNumPartitions() and len(sizes) >= 9, split_by
+    jdbc.clear(spark, conn, "skewed")
+    assert jdbc.read_table(spark, conn, "skewed", "oper_id", 4).count() == 0
+    with pytest.raises(ValueError, match="cannot split reads"):
+        jdbc.read_table(spark, jdbc.Connection.embedded_derby(local_path(fresh_dir(spark, "text-db"))), "(VALUES ('a')) v(t)", "T", 4)
+
+
 def test_command_line_report(spark, sf0001, tmp_path):
     from ledgerlens.__main__ import main
 
