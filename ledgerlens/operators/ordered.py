@@ -12,6 +12,7 @@ unpartitioned window and joined back by broadcast.
 from __future__ import annotations
 
 import datetime as _dt
+import json
 import math
 from dataclasses import dataclass
 
@@ -93,6 +94,25 @@ def bucket_of(col: Column, splits: list) -> Column:
     return build(0, len(splits))
 
 
+def number_below(starts: Column, value: Column, most: int) -> Column:
+    """How many elements of ``starts``, a sorted array of at most ``most``, are at or below ``value``; a binary search."""
+    steps = F.lit([1 << b for b in reversed(range(most.bit_length()))])
+    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(starts, at + step - 1) <= value, at + step).otherwise(at))
+
+
+def _finer_texts(df: DataFrame, column: str, splits: list, fine: int, total: int, seed: int = 23) -> list[str]:
+    """Split points for a text column, up to ``fine`` for each stretch between neighbouring ``splits``.
+
+    Each stretch has its own sample, about 64 values for each new point.  A value counts once, so one
+    that is repeated over and over takes no room.
+    """
+    drawn = df.where(F.col(column).isNotNull()).sample(False, min(1.0, 64.0 * fine * (len(splits) + 1) / total), seed)
+    sampled = drawn.groupBy(bucket_of(F.col(column), splits).alias("stretch")).agg(F.array_sort(F.collect_set(column)).alias("texts"))
+    step = F.greatest(F.lit(1), F.ceil(F.size("texts") / fine))
+    points = sampled.select("stretch", F.filter("texts", lambda _, i: i % step == 0).alias("points")).collect()
+    return sorted({*splits, *(p for row in points for p in row["points"])})
+
+
 @dataclass
 class OrderedBuckets:
     """An order-preserving map from key values to bucket numbers 0 .. count - 1.
@@ -100,7 +120,9 @@ class OrderedBuckets:
     Coarse buckets come from quantile split points.  For numeric and date keys
     each coarse bucket [lo, hi) is further cut into ``fine`` equal-width pieces
     by linear interpolation, which keeps the map monotone (so buckets stay in
-    key order) while letting the bucket count follow the row count.
+    key order) while letting the bucket count follow the row count.  Text has
+    no widths; a large table gets ``many`` split points instead, which are searched
+    as a sorted list.
     """
 
     splits: list
@@ -109,6 +131,7 @@ class OrderedBuckets:
     high: object = None
     kind: str | None = None
     total: int | None = None
+    many: bool = False
 
     @property
     def count(self) -> int:
@@ -123,6 +146,8 @@ class OrderedBuckets:
         return float(value)
 
     def expr(self, col: Column) -> Column:
+        if self.many:
+            return number_below(F.from_json(F.lit(json.dumps(self.splits)), "array<string>"), col, len(self.splits))
         if self.fine <= 1:
             return bucket_of(col, self.splits)
         bounds = [self._as_number(v) for v in [self.low, *self.splits, self.high]]
@@ -164,7 +189,11 @@ def plan_buckets(df: DataFrame, column: str, n_buckets: int | None = None,
     dtype = df.schema[column].dataType
     if not isinstance(dtype, _NUMERIC + (T.DateType,)) or max_fine <= 1 or n <= 1:
         splits, total = split_points_and_count(df, column, n)
-        return OrderedBuckets(splits, total=total)
+        wanted = math.ceil(total / rows_per_bucket)
+        if not isinstance(dtype, T.StringType) or wanted <= n or max_fine <= 1 or n <= 1:
+            return OrderedBuckets(splits, total=total)
+        splits = _finer_texts(df, column, splits, min(max_fine, math.ceil(2 * wanted / n)), total)
+        return OrderedBuckets(splits, total=total, many=True)
     values = df.select(column).where(F.col(column).isNotNull())
     pct = [i / n for i in range(1, n)]
     row = values.agg(

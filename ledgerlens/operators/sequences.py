@@ -1,11 +1,10 @@
 """Sign changes and neighbours in integer series laid out as (series_id, pos, value) rows.
 
 Rows with the same pos are copies and count once.  Within a series, order is
-by pos.  A hot series (one holding more than 1/n of the rows) is cut into
-pos segments from global split points, every other series is one segment; the
-window runs per (series, segment) and each segment is summarised by its first
-and last signs, so the cross-segment terms come from a window over the small
-segment table.  No task sorts more than about one segment of rows.
+by pos.  A long series is cut into pos segments, every other series is one
+segment; the window runs per (series, segment) and each segment is summarised
+by its first and last signs, so the cross-segment terms come from a window
+over the small segment table.  No task sorts more than about one segment of rows.
 """
 
 from __future__ import annotations
@@ -14,9 +13,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.signs import array_sign_changes, sign_of
-from ledgerlens.operators.ordered import default_buckets, plan_buckets
+from ledgerlens.operators import ordered
+from ledgerlens.operators.ordered import default_buckets, number_below, plan_buckets
 
 UNBOUNDED = Window.unboundedPreceding
+MOST_BROADCAST = 4_000_000  # positions
 
 
 def dedupe_positions(points: DataFrame) -> DataFrame:
@@ -30,7 +31,11 @@ def filter_nonzero(points: DataFrame, value: str = "value") -> DataFrame:
 
 
 def with_segments(d: DataFrame, key: str | None, n_buckets: int | None = None) -> DataFrame:
-    """Add ``_seg``: pos segments for hot keys (or for everything when ``key`` is None), else 0."""
+    """Add ``_seg``: pos segments for long series (or for everything when ``key`` is None), else 0.
+
+    A segment has about ROWS_PER_BUCKET rows at most, however large the table is.  The few series with
+    more than 1/n of all rows share the table's own buckets; other long ones get split points of their own.
+    """
     n = n_buckets or default_buckets(d.sparkSession)
     buckets = plan_buckets(d, "pos", n)
     if buckets.count <= 1:
@@ -39,14 +44,29 @@ def with_segments(d: DataFrame, key: str | None, n_buckets: int | None = None) -
     if key is None:
         return d.withColumn("_seg", seg)
     threshold = max(1, (buckets.total or 0) // n)
-    hot = [
-        r[0]
-        for r in d.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > threshold).select(key).limit(n + 1).collect()
-    ]
-    if not hot:
-        return d.withColumn("_seg", F.lit(0))
-    return d.withColumn("_seg", F.when(F.col(key).isin(hot), seg).otherwise(F.lit(0)))
+    sizes = d.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    hot = [r[0] for r in sizes.where(F.col("_n") > threshold).select(key).limit(n + 1).collect()]
+    own = F.when(F.col(key).isin(hot), seg) if hot else F.lit(None).cast("int")
+    most = ordered.ROWS_PER_BUCKET
+    if threshold <= most:
+        return d.withColumn("_seg", F.coalesce(own, F.lit(0)))
+    starts = _segment_starts(d, sizes.where((F.col("_n") > most) & (F.col("_n") <= threshold)), key, most, threshold)
+    if 3 * buckets.total / most <= MOST_BROADCAST:  # a series has at most three starts for each ``most`` rows
+        starts = F.broadcast(starts)
+    return d.join(starts, key, "left").withColumn(
+        "_seg", F.coalesce(own, number_below(F.col("_starts"), F.col("pos"), -(-2 * threshold // most)), F.lit(0))).drop("_starts")
+
+
+def _segment_starts(d: DataFrame, long: DataFrame, key: str, most: int, largest: int) -> DataFrame:
+    """For each series of ``long`` the positions ``_starts`` that cut it into segments of at most ``most`` rows or so.
+
+    All get the quantiles that one of ``largest`` rows needs; of these a shorter series keeps every second, third, ...
+    """
+    cuts = -(-2 * largest // most)
+    quantiles = F.percentile_approx("pos", [i / cuts for i in range(1, cuts)], max(1000, 20 * cuts))
+    step = F.greatest(F.lit(1), F.floor(F.lit(cuts * most / 2) / F.col("_n")))
+    found = d.join(long.select(key), key, "left_semi").groupBy(key).agg(F.count(F.lit(1)).alias("_n"), quantiles.alias("_all"))
+    return found.select(key, F.filter("_all", lambda _, i: (i + 1) % step == 0).alias("_starts"))
 
 
 def _prepared(points: DataFrame, key: str | None, n_buckets: int | None) -> tuple[DataFrame, list[str]]:

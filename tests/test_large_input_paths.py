@@ -1,8 +1,12 @@
-"""The paths taken when a list is too long to keep on the driver give the same results."""
+"""The paths taken for large tables give the same results."""
 
 import datetime as dt
+import itertools
+import random
 
-from ledgerlens.operators import calls
+from pyspark.sql import functions as F
+
+from ledgerlens.operators import backdating, calls, ordered, sequences
 from ledgerlens.operators.pending import PendingDates
 from ledgerlens.plans import incremental
 from ledgerlens.session import fresh_dir
@@ -33,3 +37,35 @@ def test_many_late_dates_come_back_as_a_frame(spark, monkeypatch):
     history = fresh_dir(spark, "test-history-frame")
     incremental.refresh_history(c, late, history, RUN_AT)
     assert incremental.read_history(spark, history).count() == 10
+
+
+def test_no_segment_of_a_series_outgrows_its_bound(spark, monkeypatch):
+    """One series holds a third of the rows, others some hundreds each; all of them lie in stretches of their own."""
+    draw = random.Random(1)
+    owners = [0] * 4000 + [1 + i // 400 for i in range(4000)] + [100 + i // 5 for i in range(4000)]
+    rows = [(owner, 7 * pos + draw.randrange(7), draw.choice([-2, -1, 0, None, 1, 5])) for pos, owner in enumerate(owners)]
+    points = spark.createDataFrame(rows + rows[:50], "series_id long, pos long, value int").repartition(5).cache()
+    queries = (sequences.series_profile, sequences.adjacent_pairs, sequences.sign_change_events, sequences.sign_runs, sequences.overdraft_periods)
+    expected = [sorted(map(str, q(points, n_buckets=1).collect())) for q in queries]
+    monkeypatch.setattr(ordered, "ROWS_PER_BUCKET", 60)
+    sizes = sequences.with_segments(points, "series_id", 12).groupBy("series_id", "_seg").count().collect()
+    assert max(r["count"] for r in sizes) <= 2 * 60 and len(sizes) < 800 + 3 * 8000 / 60
+    assert [sorted(map(str, q(points, n_buckets=12).collect())) for q in queries] == expected
+
+
+def test_text_buckets_stay_small(spark, monkeypatch):
+    """Most texts begin alike, and one is repeated in a third of the rows."""
+    draw = random.Random(2)
+    rows = [(f"{'10' if i % 4 else draw.randrange(100)}{draw.randrange(10 ** 6)}", f"2023.{draw.randrange(99)}") for i in range(6000)]
+    rows += [("1044", f"2022.{i}") for i in range(3000)] + [(None, "2024"), ("5", None), ("", "0")]
+    log = spark.createDataFrame(rows, "id string, day string").repartition(4).cache()
+    latest, expected = "", []
+    for text, days in itertools.groupby(sorted(r for r in rows if None not in r), key=lambda r: r[0]):
+        days = [day for _, day in days]
+        expected += [text] if min(days) < latest else []
+        latest = max(latest, *days)
+    monkeypatch.setattr(ordered, "ROWS_PER_BUCKET", 100)
+    assert [r["id"] for r in backdating.backdated_ids(log, "id", "day", n_buckets=8).collect()] == expected
+    buckets = ordered.plan_buckets(log, "id", 8)
+    sizes = log.select("id").distinct().groupBy(buckets.expr(F.col("id")).alias("b")).count().collect()
+    assert buckets.many and max(r["count"] for r in sizes) <= 2 * 100
