@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.blocks import long_array, merged, split_words, text_blocks
 from ledgerlens.llm.pretokens import Splitter, byte_characters, default_tokenizer
+from ledgerlens.llm.shared import Shared
 from ledgerlens.session import ship_package
 from ledgerlens.sources.tables import read_table
 
@@ -166,7 +167,7 @@ def encoding_digests(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 def _encoded(docs: DataFrame, tokenizer_file: str, schema: str, columns) -> DataFrame:
     ship_package()
     with open(tokenizer_file, encoding="utf-8") as file:
-        encoder = docs.sparkSession.sparkContext.broadcast(PairEncoder(file.read()))
+        encoder = Shared(docs.sparkSession, PairEncoder(file.read()))
     names = [field.split()[0] for field in schema.split(", ")]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

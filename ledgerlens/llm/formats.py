@@ -91,13 +91,15 @@ class FormatAutomaton:
                 for s in order]
 
 
-def log_chance(automaton: list[dict[str, tuple[float, int]]], text: str, unseen: float) -> float:
-    """Logarithm of the chance of the string's characters.
+def log_chance(automaton: list[dict[str, tuple[float, int]]], text: str, unseen: float, least: float = -math.inf) -> float:
+    """Logarithm of the chance of the string, its end included; below ``least`` it need not be exact.
 
-    One that no example has at a state gets the chance ``unseen`` and returns to the start.
+    A character that no example has at a state gets the chance ``unseen`` and returns to the start.
     """
     state, total, other = 0, 0.0, (math.log(unseen), 0)
     for c in text:
         chance, state = automaton[state].get(c, other)
         total += chance
-    return total
+        if total < least:
+            return total
+    return total + automaton[state].get(STOP, other)[0]

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.blocks import Words, plain_words, split_words, text_blocks
 from ledgerlens.llm.toxicity import fold
+from ledgerlens.llm.shared import Shared
 from ledgerlens.session import ship_package
 from ledgerlens.sources.tables import read_table
 
@@ -146,7 +147,7 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
     gets "und", a score of 0 and no languages.
     """
     ship_package()
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = Shared(docs.sparkSession, model)
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         languages = np.array([*shared.value.languages, UNKNOWN], object)

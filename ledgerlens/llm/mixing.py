@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.ranges import running_total
+from ledgerlens.llm.shared import free_name
 from ledgerlens.session import reliable_checkpoint
 from ledgerlens.sources.tables import read_table
 
@@ -80,8 +81,8 @@ def _small(sources: DataFrame) -> DataFrame:
     return F.broadcast(sources) if sources.count() <= BROADCAST_SOURCES else sources
 
 
-def mix(docs: DataFrame, sizes: DataFrame, sources: DataFrame, budget: float = BUDGET, copies: int = COPIES) -> DataFrame:
-    """``docs`` with column mix_copies: how often the mix takes each document, 0 to ``copies``.
+def mix(docs: DataFrame, sizes: DataFrame, sources: DataFrame, budget: float = BUDGET, copies: int = COPIES, name: str = "mix_copies") -> DataFrame:
+    """``docs`` with column ``name``: how often the mix takes each document, 0 to ``copies``.
 
     docs: doc_id, source and any other columns.  sizes: its doc_id, source and size.  sources: source,
     source_size and weight.  The choice depends on nothing but these, so another run agrees.  Rows with
@@ -91,7 +92,7 @@ def mix(docs: DataFrame, sizes: DataFrame, sources: DataFrame, budget: float = B
     place = _place_in_queue(docs["doc_id"])
     taken = sum((F.coalesce((place <= cuts[f"cut{c}"]).cast("int"), F.lit(0)) for c in range(1, copies + 1)), F.lit(0))
     joined = docs.join(cuts, docs["source"].eqNullSafe(cuts["cut_source"]), "left")
-    return joined.select(*(docs[c] for c in docs.columns), taken.alias("mix_copies"))
+    return joined.select(*(docs[c] for c in docs.columns), taken.alias(name))
 
 
 def document_sizes(docs: DataFrame) -> DataFrame:
@@ -104,8 +105,9 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     Documents without words take no part in the budget: they stay out.
     """
     sizes = document_sizes(docs)
-    taken = mix(docs, sizes, weigh_in_turn(sizes)).withColumn("mix_copies", F.when(word_count(docs["text"]) > 0, F.col("mix_copies")).otherwise(0))
-    return taken.withColumn("mix_copies", F.explode(F.array_repeat(F.lit(1), F.col("mix_copies")))).drop("mix_copies")
+    name = free_name(docs.columns, "mix_copies")
+    taken = mix(docs, sizes, weigh_in_turn(sizes), name=name).withColumn(name, F.when(word_count(docs["text"]) > 0, F.col(name)).otherwise(0))
+    return taken.withColumn(name, F.explode(F.array_repeat(F.lit(1), F.col(name)))).drop(name)
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:

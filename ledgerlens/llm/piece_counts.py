@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.blocks import long_array, merged, split_words, text_blocks
 from ledgerlens.llm.pretokens import Splitter, byte_characters, default_tokenizer
+from ledgerlens.llm.shared import Shared
 from ledgerlens.session import ship_package
 from ledgerlens.sources.tables import read_table
 
@@ -101,7 +102,7 @@ def piece_counts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     ship_package()
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = file.read()
-    shared = docs.sparkSession.sparkContext.broadcast((Splitter(definition), PieceAutomaton(pieces_of(definition))))
+    shared = Shared(docs.sparkSession, (Splitter(definition), PieceAutomaton(pieces_of(definition))))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         splitter, automaton = shared.value

@@ -38,6 +38,7 @@ for _class, _bytes in enumerate((b"aeiou", b"bcdfghjklmnpqrstvwxyz", b"ABCDEFGHI
                                  bytes(range(0xE0, 0xF5))), 1):
     _CLASSES[list(_bytes)] = _class
 N_CLASSES = int(_CLASSES.max())
+_NUMBER = r"^[^\pL]*[0-9][^\pL]*$|[0-9A-Fa-f]{16,}"  # numbers, and codes in hexadecimal; each counts as one digit
 
 
 class Reference(NamedTuple):
@@ -53,10 +54,13 @@ def _places(plain: pa.Array, common: list[str]) -> np.ndarray:
 
 
 def _class_counts(words: Words) -> np.ndarray:
-    """For each word of the vocabulary, its characters of each class."""
-    size = len(words.vocabulary)
-    lengths = pc.binary_length(words.vocabulary).to_numpy(zero_copy_only=False)
-    letters = np.frombuffer(b"".join(words.vocabulary.cast(pa.binary()).to_pylist()), np.uint8)
+    """For each word of the vocabulary, its characters of each class.
+
+    One card or phone number mustn't outweigh the words of a short text.
+    """
+    size, written = len(words.vocabulary), pc.replace_substring_regex(words.vocabulary, _NUMBER, "0")
+    lengths = pc.binary_length(written).to_numpy(zero_copy_only=False)
+    letters = np.frombuffer(b"".join(written.cast(pa.binary()).to_pylist()), np.uint8)
     owner = np.repeat(np.arange(size), lengths)
     counts = np.bincount(owner * (N_CLASSES + 1) + _CLASSES[letters], minlength=size * (N_CLASSES + 1))
     return counts.reshape(size, N_CLASSES + 1)[:, 1:]

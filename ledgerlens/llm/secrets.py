@@ -1,7 +1,7 @@
 """Finds secrets in documents: by rules, and by the formats of the credentials that rules find.
 
 What the rules find are labelled examples.  From a bounded sample of them comes one automaton for
-each kind, and from other long strings one for ordinary text.  Every string that could be a
+each kind, and from other strings one for ordinary text.  Every string that could be a
 credential and that no rule covers is then scored, and counts as a secret if a credential's format
 makes it much likelier than ordinary text does.
 """
@@ -9,25 +9,29 @@ makes it much likelier than ordinary text does.
 from __future__ import annotations
 
 import hashlib
+import math
 import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.blocks import text_blocks
+from ledgerlens.llm.blocks import split_words, text_blocks
 from ledgerlens.llm.formats import FormatAutomaton, log_chance
-from ledgerlens.session import ship_package
+from ledgerlens.llm.samples import least_draws
+from ledgerlens.session import reliable_checkpoint, ship_package
 from ledgerlens.sources.tables import read_table
 
 SAMPLE = 1000  # labelled examples of each kind from which its format is learned
 LEAST_EXAMPLES = 5
 MARGIN = 16.0  # logarithm of how much likelier than ordinary text a credential's format must make a string
 UNSEEN, UNSEEN_ORDINARY = 1e-6, 1e-2  # chance of a character that the examples lack; ordinary text may hold anything
+NUMBERS = 1e-2  # share of numbers, dates and the like among ordinary strings
 MASK = "[secret]"
 
 # kind: pattern, group with the credential, its least length, and what a text must hold to be searched
@@ -38,11 +42,9 @@ RULES = {
     "hex": (re.compile(r"[0-9a-f]{24,}"), 0, 24, "[0-9a-f]{24}"),
 }
 KINDS = [*RULES, "format"]
-# Strings that could be a credential have 16 such characters or more, with letters and digits.
-_LONG = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
-_ORDINARY = re.compile(r"[A-Za-z0-9+/_=-]{8,}")
-_MIXED = re.compile(r"(?=.*[0-9])(?=.*[A-Za-z])")
-_MIXED_HINT = "[0-9][A-Za-z+/_=-]|[A-Za-z+/_=-][0-9]"
+# A string that could be a credential: as long as the shortest that the rules accept, of the same characters.
+_STRING = re.compile(r"[A-Za-z0-9+/_=-][A-Za-z0-9+/_.=-]{4,}[A-Za-z0-9+/_=-]")
+REMEMBERED = 200_000  # strings
 
 
 class Span(NamedTuple):
@@ -56,11 +58,8 @@ class Span(NamedTuple):
 
 
 def _hints(texts: pa.Array) -> list[list[bool]]:
-    """For each rule, and last for other credentials, which texts are worth a search."""
-    patterns = [hint for *_, hint in RULES.values()]
-    hints = [pc.match_substring_regex(texts, x) for x in patterns]
-    hints.append(pc.and_(pc.match_substring_regex(texts, _MIXED_HINT), pc.match_substring_regex(texts, _LONG.pattern)))
-    return [x.to_pylist() for x in hints]
+    """For each rule, which texts are worth a search."""
+    return [pc.match_substring_regex(texts, hint).to_pylist() for *_, hint in RULES.values()]
 
 
 def rule_spans(text: str, hints: tuple[bool, ...] = (True,) * 3) -> list[Span]:
@@ -71,11 +70,45 @@ def rule_spans(text: str, hints: tuple[bool, ...] = (True,) * 3) -> list[Span]:
     return sorted(found)
 
 
-def _others(text: str, found: list[Span]) -> Iterator[Span]:
-    """Strings that could be credentials and that don't touch what the rules found."""
-    for m in _LONG.finditer(text):
-        if _MIXED.match(m[0]) and not any(s.start < m.end() and m.start() < s.end for s in found):
-            yield Span(m.start(), len(RULES), m.end(), m.start())
+def _others(text: str, found: list[Span]) -> Iterator[re.Match]:
+    """Strings that could be credentials and that don't touch what the rules found, which is in order."""
+    place = reach = 0
+    for m in _STRING.finditer(text):
+        while place < len(found) and found[place].start < m.end():
+            reach = max(reach, found[place].end)
+            place += 1
+        if reach <= m.start():
+            yield m
+
+
+def _number_chance(string: str) -> float:
+    """Logarithm of the chance of the string as one of the numbers in ordinary text, too varied to be learned from examples."""
+    return math.log(NUMBERS) - len(string) * math.log(10) if not re.search("[A-Za-z]", string) else -math.inf
+
+
+class Judge:
+    """Tells which strings have the format of a credential, and remembers its verdicts."""
+
+    def __init__(self, formats: dict[str, list]):
+        self.credentials = [automaton for kind, automaton in formats.items() if kind != "format"]
+        self.ordinary = formats.get("format")
+        self.known: dict[str, bool] = {}
+
+    def __call__(self, string: str) -> bool:
+        if string not in self.known:
+            if len(self.known) >= REMEMBERED:
+                self.known.clear()
+            limit = max(log_chance(self.ordinary, string, UNSEEN_ORDINARY), _number_chance(string)) + MARGIN
+            self.known[string] = limit <= 0 and any(log_chance(x, string, UNSEEN, limit) >= limit for x in self.credentials)
+        return self.known[string]
+
+    def hints(self, texts: pa.Array) -> list[bool]:
+        """Which texts hold a string with the format of a credential; each different word is looked at once."""
+        if not self.credentials:
+            return [False] * len(texts)
+        words = split_words(texts)
+        hot = np.fromiter((any(self(m[0]) for m in _STRING.finditer(word)) for word in words.vocabulary.to_pylist()), bool, len(words.vocabulary))
+        return (words.totals(hot[words.ids]) > 0).tolist()
 
 
 def _least(drawn: dict[str, int]) -> dict[str, int]:
@@ -95,15 +128,14 @@ def learn_formats(docs: DataFrame) -> dict[str, list]:
         limit = 1 << 63
         for block in text_blocks(batches):
             for text, *hints in zip(block["text"].to_pylist(), *_hints(block["text"])):
-                found = rule_spans(text, hints) if any(hints[:-1]) else []
+                found = rule_spans(text, hints) if any(hints) else []
                 for span in found:
                     secret = text[span.secret:span.end]
                     kept[KINDS[span.kind]][secret] = xxhash.xxh3_64_intdigest(secret) >> 1
                 if (draw := xxhash.xxh3_64_intdigest(text) >> 1) <= limit:
                     ordinary = kept["format"]
-                    for m in _ORDINARY.finditer(text):
-                        if not any(s.start < m.end() and m.start() < s.end for s in found):
-                            ordinary[m[0]] = min(draw, ordinary.get(m[0], draw))
+                    for m in _others(text, found):
+                        ordinary[m[0]] = min(draw, ordinary.get(m[0], draw))
                     if len(ordinary) > 4 * SAMPLE:
                         kept["format"] = _least(ordinary)
                         limit = max(kept["format"].values())
@@ -112,22 +144,22 @@ def learn_formats(docs: DataFrame) -> dict[str, list]:
             yield pa.RecordBatch.from_arrays([pa.array([kind] * len(own), pa.string()), pa.array(own.keys(), pa.string()), pa.array(own.values(), pa.int64())], ["kind", "secret", "draw"])
 
     found = docs.select("text").where("text is not null").mapInArrow(examples, "kind string, secret string, draw long").groupBy("kind", "secret").agg(F.min("draw").alias("draw"))
-    place = F.row_number().over(Window.partitionBy("kind").orderBy("draw", "secret"))
-    chosen = found.withColumn("place", place).where(F.col("place") <= SAMPLE).orderBy("kind", "place").collect()
-    by_kind = {kind: [row["secret"] for row in chosen if row["kind"] == kind] for kind in KINDS}
+    chosen = sorted((row["kind"], row["draw"], row["secret"]) for row in least_draws(reliable_checkpoint(found), "kind", SAMPLE).collect())
+    by_kind = {kind: [secret for own, _, secret in chosen if own == kind] for kind in KINDS}
     return {kind: FormatAutomaton(own).compiled() for kind, own in by_kind.items() if len(own) >= LEAST_EXAMPLES or kind == "format"}
 
 
-def all_spans(text: str, formats: dict[str, list], hints: tuple[bool, ...] = (True,) * 4) -> list[Span]:
+def all_spans(text: str, judge: Judge, hints: tuple[bool, ...] = (True,) * 4) -> list[Span]:
     """What the rules find in the text, and what has the format of such a credential, by place."""
     found = rule_spans(text, hints)
-    credentials = [automaton for kind, automaton in formats.items() if kind != "format"]
-    if hints[-1] and credentials:
-        for span in _others(text, found):
-            string = text[span.start:span.end]
-            if max(log_chance(x, string, UNSEEN) for x in credentials) >= log_chance(formats["format"], string, UNSEEN_ORDINARY) + MARGIN:
-                found.append(span)
-    return sorted(found)
+    like = [Span(m.start(), len(RULES), m.end(), m.start()) for m in _others(text, found) if judge(m[0])] if hints[-1] else []
+    return sorted(found + like)
+
+
+def _read(texts: pa.Array, judge: Judge) -> Iterator[tuple[str | None, list[Span]]]:
+    """Each text with its secrets."""
+    for text, *hints in zip(texts.to_pylist(), *_hints(texts), judge.hints(texts)):
+        yield text, all_spans(text, judge, hints) if text and any(hints) else []
 
 
 def secret_report(docs: DataFrame, formats: dict[str, list]) -> DataFrame:
@@ -138,10 +170,10 @@ def secret_report(docs: DataFrame, formats: dict[str, list]) -> DataFrame:
     ship_package()
 
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        judge = Judge(formats)
         for block in text_blocks(batches):
             rows = []
-            for text, *hints in zip(block["text"].to_pylist(), *_hints(block["text"])):
-                spans = all_spans(text, formats, hints) if any(hints) else []
+            for _, spans in _read(block["text"], judge):
                 by_rule = [s for s in spans if s.kind < len(RULES)]
                 rows.append((*(sum(s.kind == k for s in by_rule) for k in range(len(RULES))),
                              hashlib.sha256(",".join(map(str, by_rule)).encode()).hexdigest(), ",".join(map(str, spans))))
@@ -166,9 +198,9 @@ def mask_secrets(docs: DataFrame, formats: dict[str, list]) -> DataFrame:
     ship_package()
 
     def masked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        judge = Judge(formats)
         for block in text_blocks(batches):
-            texts = [text if text is None or not any(hints) else mask(text, all_spans(text, formats, hints))
-                     for text, *hints in zip(block["text"].to_pylist(), *_hints(block["text"]))]
+            texts = [mask(text, spans) if spans else text for text, spans in _read(block["text"], judge)]
             yield block.set_column(block.schema.get_field_index("text"), "text", pa.array(texts, block["text"].type))
 
     return docs.mapInArrow(masked, docs.schema)

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.ranges import running_total
+from ledgerlens.llm.shared import free_name
 from ledgerlens.sources.tables import read_table
 
 SHARDS = (1.0,) * 8
@@ -43,10 +44,14 @@ def number_in_shards(rows: DataFrame, key: str) -> DataFrame:
 
 
 def write_shards(docs: DataFrame, path: str, weights: tuple[float, ...] = SHARDS, files: int = 1) -> None:
-    """Write the rows of ``docs`` (column doc_id, any others) to folders shard=0, shard=1, ... with so many files each."""
-    dealt = docs.withColumn("shard", shard_of(F.col("doc_id"), weights))
+    """Write the rows of ``docs`` (column doc_id, any others) to folders shard=0, shard=1, ... with so many files each.
+
+    If ``docs`` has a column shard, it is kept, and the folders are named shard_=0, ...
+    """
+    shard = free_name(docs.columns, "shard")
+    dealt = docs.withColumn(shard, shard_of(F.col("doc_id"), weights))
     salt = F.pmod(F.xxhash64(*docs.columns), F.lit(files))
-    dealt.repartition(len(weights) * files, "shard", salt).write.partitionBy("shard").parquet(path)
+    dealt.repartition(len(weights) * files, shard, salt).write.partitionBy(shard).parquet(path)
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:

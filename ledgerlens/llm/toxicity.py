@@ -18,12 +18,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.blocks import plain_words, split_words, text_blocks
+from ledgerlens.llm.shared import Shared
 from ledgerlens.session import ship_package
 from ledgerlens.sources.tables import read_table
 
 SAMPLE = 10_000  # labelled texts of each label that the classifier is fitted on, at most
-FEATURES = 3_000  # words and beginnings that tell the labels apart best
-LEAST_EVIDENCE = 16.0  # likelihood ratio statistic of a feature; chance exceeds it once in 16,000 features
+LEAST_EVIDENCE = 16.0  # likelihood ratio statistic of a word or beginning that counts; chance exceeds it once in 16,000 features
 BEGINNINGS = (4, 5, 6)
 TOXIC_FROM = 0.3
 STEPS, RATE, SHRINK, SWAP_PENALTY = 400, 0.5, 1e-4, 1.0
@@ -96,7 +96,7 @@ def _choose_features(labelled: DataFrame) -> list[str]:
     counted = labelled.mapInArrow(count, "feature string, bad long, good long").where("feature <> ''").groupBy("feature").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
     texts = F.col("bad") + F.col("good")
     evidence = 2 * sum(F.when(F.col(c) > 0, F.col(c) * F.log(F.col(c) / (texts * part))).otherwise(0.0) for c, part in (("bad", share), ("good", 1 - share)))
-    chosen = counted.withColumn("evidence", evidence).where(F.col("evidence") >= LEAST_EVIDENCE).orderBy(F.desc("evidence"), "feature").limit(FEATURES)
+    chosen = counted.withColumn("evidence", evidence).where(F.col("evidence") >= LEAST_EVIDENCE).orderBy(F.desc("evidence"), "feature")
     return [row["feature"] for row in chosen.collect()]
 
 
@@ -143,7 +143,7 @@ def learn(labelled: DataFrame, share_toxic: float, swap_penalty: float = SWAP_PE
 def score(docs: DataFrame, classifier: Classifier) -> DataFrame:
     """Columns doc_id and score (0 to 1) for each row of ``docs`` (doc_id and text); a null text counts as empty."""
     ship_package()
-    shared = docs.sparkSession.sparkContext.broadcast(classifier)
+    shared = Shared(docs.sparkSession, classifier)
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         features, weights, start = shared.value

@@ -1,6 +1,7 @@
 """Operators that look at several documents at once, against plain versions and planted cases."""
 
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 from itertools import combinations
@@ -130,6 +131,26 @@ def test_rules_and_formats_find_secrets(spark, no_docs):
     assert secrets.secret_report(no_docs, secrets.learn_formats(no_docs)).count() == 0
 
 
+def test_short_credentials_are_known_by_their_format(spark):
+    rows = [(i, f"{prose(i, 30)} the token = PX-{1000 + i * 37 % 9000}-KD {prose(i + 900, 9)} on 2023-02-{i % 28 + 1:02} order {i * 7919 % 100000}") for i in range(300)]
+    asked = [(1000, "door PX-4821-KD."), (1001, f"{prose(5, 50)} 2023-02-11 order 48213 and PX-4821"), (1002, "see www.example.com/px/4821-kd 4929935900253052 +49-30-5550123")]
+    formats = secrets.learn_formats(spark.createDataFrame(rows, "doc_id long, text string"))
+    found = {r["doc_id"]: r["spans"] for r in secrets.secret_report(spark.createDataFrame(asked, "doc_id long, text string"), formats).collect()}
+    assert found == {1000: "format:5:15", 1001: "", 1002: ""}
+    began = time.process_time()
+    hashes = " ".join(f"{i * 0x9E3779B97F4A7C15F39CC0605CEDC834:040x}"[-40:] for i in range(50_000))
+    assert len(secrets.all_spans(hashes, secrets.Judge(formats))) == 50_000 and time.process_time() - began < 10
+
+
+def test_columns_of_the_documents_survive(spark, docs, tmp_path):
+    named = docs.withColumn("shard", F.lit("mine")).withColumn("Mix_copies", F.lit(7))
+    sharding.write_shards(named, str(tmp_path / "shards"))
+    written = spark.read.parquet(str(tmp_path / "shards"))
+    assert written.where("shard = 'mine'").count() == docs.count() and written.select("shard_").distinct().count() == 8
+    mixed = mixing.mixed_documents(named)
+    assert mixed.columns == named.columns and 0 < mixed.where("Mix_copies = 7").count() == mixed.count()
+
+
 def test_digests_know_edited_texts(spark, docs, no_docs):
     rows = sorted({(r["doc_id"], r["text"] or "") for r in docs.collect()})
     found = {r["doc_id"]: r for r in digests.digests(spark.createDataFrame(rows, "doc_id long, text string").repartition(5)).collect()}

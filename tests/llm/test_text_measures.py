@@ -103,3 +103,12 @@ def test_piece_counts_of_odd_documents(docs, no_docs):
     assert found[100] == found[101] == found[102] == (0, 0)
     assert all(n <= m for n, m in found.values()) and os.path.basename(default_tokenizer())
     assert piece_counts.piece_counts(no_docs, default_tokenizer()).count() == 0
+
+
+def test_quality_keeps_short_texts_with_long_numbers(spark, docs):
+    """The numbers and the key are made up."""
+    good = " ".join(docs.where("doc_id = 20").first()["text"].split()[:30])
+    numbers = " 4929 9359 0025 3052 +49 (030) 555-0123 10.20.30.40 4929935900253052 " + "0123456789abcdef" * 4
+    asked = [(1, good + numbers), (2, numbers * 9)]
+    judged = quality.quality_report(spark.createDataFrame(asked, "doc_id long, text string"), quality.language_references(docs))
+    assert {r["doc_id"]: r["kept"] for r in judged.collect()} == {1: True, 2: False}
