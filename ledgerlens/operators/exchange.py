@@ -109,13 +109,17 @@ def split_shifts(shifts: DataFrame) -> tuple[DataFrame, DataFrame]:
     return tagged.where(F.col("reason").isNull()).drop("reason"), tagged.where(F.col("reason").isNotNull())
 
 
-def _on_duty(calls: DataFrame, usable: DataFrame) -> tuple[DataFrame, DataFrame, list]:
-    """Both sides keyed by operator and day, with the condition that a call starts within the shift."""
-    last = F.to_date(F.timestamp_add("MICROSECOND", F.lit(-1), "shift_end"))
+def _on_duty(log: DataFrame, calls: DataFrame, usable: DataFrame) -> tuple[DataFrame, DataFrame, list]:
+    """Both sides keyed by operator and day, with the condition that a call starts within the shift.
+
+    A shift has no rows for days before the first call or after the last, however far off it ends.
+    """
+    logged = log.agg(F.min(F.to_date("started_at")).alias("first"), F.max(F.to_date("started_at")).alias("last"))
     shift = usable.select(
         F.col("oper_id").alias("_oper"), "team", "shift_start", "shift_end",
-        F.explode(F.sequence(F.to_date("shift_start"), last)).alias("_day"),
-    )
+        F.greatest(F.to_date("shift_start"), logged.select("first").scalar()).alias("_first"),
+        F.least(F.to_date(F.timestamp_add("MICROSECOND", F.lit(-1), "shift_end")), logged.select("last").scalar()).alias("_last"),
+    ).where(F.col("_first") <= F.col("_last")).withColumn("_day", F.explode(F.sequence("_first", "_last"))).drop("_first", "_last")
     match = [
         F.col("oper_id") == F.col("_oper"), F.to_date("started_at") == F.col("_day"),
         F.col("started_at") >= F.col("shift_start"), F.col("started_at") < F.col("shift_end"),
@@ -125,7 +129,7 @@ def _on_duty(calls: DataFrame, usable: DataFrame) -> tuple[DataFrame, DataFrame,
 
 def off_duty_calls(log: DataFrame, usable: DataFrame) -> DataFrame:
     """Answered calls, each distinct row once, that started in no shift of their operator."""
-    calls, shift, match = _on_duty(log.distinct(), usable)
+    calls, shift, match = _on_duty(log, log.distinct(), usable)
     return calls.join(shift, match, "left_anti")
 
 
@@ -137,7 +141,7 @@ def shift_load(log: DataFrame, usable: DataFrame) -> DataFrame:
     """
     per_second = log.distinct().groupBy("oper_id", "started_at").agg(
         F.count(F.lit(1)).alias("calls"), F.sum(F.coalesce("talk_s", F.lit(0))).alias("talk_s"))
-    calls, shift, match = _on_duty(per_second, usable)
+    calls, shift, match = _on_duty(log, per_second, usable)
     group = ["team", "shift_start", "shift_end"]
     staffed = usable.select(*group, F.lit(1).alias("opers"), F.lit(0).alias("calls"), F.lit(0).alias("talk_s"))
     loaded = calls.join(shift, match).select(*group, F.lit(0).alias("opers"), "calls", "talk_s")

@@ -29,13 +29,13 @@ def rows_as_text(log: DataFrame, cols: tuple[str, ...] = ("entry_id", "entry_dat
     return log.select(row_text(*[F.col(c) for c in cols]).alias(name))
 
 
-def parse_log_cells(sheet: DataFrame, id_text: str = "id_text", ts_text: str = "ts_text") -> DataFrame:
-    """Typed (entry_id, entry_date) from spreadsheet cell text, with a status per row.
+def parse_log_cells(sheet: DataFrame, id_text: str = "id_text", ts_text: str = "ts_text", *kept: str) -> DataFrame:
+    """Typed (entry_id, entry_date) from spreadsheet cell text, with a status per row and the columns ``kept``.
 
     status is ok, bad_id, bad_date or bad_both.
     """
     parsed = sheet.select(
-        "book", "row_no",
+        "book", "row_no", *kept,
         parse_id_cell(F.col(id_text)).alias("entry_id"),
         parse_date_cell(F.col(ts_text)).alias("entry_date"),
     )

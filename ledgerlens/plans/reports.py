@@ -11,7 +11,8 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators import backdating, batching, calls, estimates, exchange, relational, sequences
+from ledgerlens.operators import (attendance, backdating, batching, calls, completion, estimates, exchange, relational, sequences,
+                                  settlement)
 from ledgerlens.operators.pending import PendingDates
 from ledgerlens.sources.tables import read_table
 
@@ -380,3 +381,36 @@ def backdated_pairs_by_book(spark: SparkSession, folder: str, min_id: int | None
     """Rows of one workbook that contradict each other: a later id with an earlier date."""
     parsed = relational.parse_log_cells(read_table(spark, folder, "log_sheet"))
     return backdating.backdated_pairs_by_book(parsed, min_id, max_id)
+
+
+def operator_timesheet(spark: SparkSession, folder: str) -> DataFrame:
+    """Each operator's hours per week, for payroll."""
+    return attendance.timesheet(_exchange(spark, folder), read_table(spark, folder, "shifts"))
+
+
+def missed_call_review(spark: SparkSession, folder: str) -> DataFrame:
+    """Operators on duty and free at each unanswered call, to tell understaffing from faulty routing."""
+    return attendance.missed_calls(_exchange(spark, folder), read_table(spark, folder, "shifts"))
+
+
+def fifo_settlement(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Money out settled against money in, oldest first; what stays open is written to a new table under ``out``."""
+    from ledgerlens.session import fresh_dir, reliable_checkpoint
+
+    parts = reliable_checkpoint(settlement.fifo_parts(_points(spark, folder)))
+    settlement.open_units(parts).write.parquet(f"{out or fresh_dir(spark, 'settlement')}/open")
+    return settlement.settled(parts)
+
+
+def complete_call_records(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Incomplete call records filled in from the exchange's log.
+
+    Also writes two new tables under ``out``: ``completed``, and ``set_apart`` (ambiguous and unknown ones).
+    """
+    from ledgerlens.session import fresh_dir, reliable_checkpoint
+
+    out = out or fresh_dir(spark, "completed-records")
+    records = reliable_checkpoint(completion.complete_records(_calls(spark, folder), _exchange(spark, folder)))
+    records.where("status = 'completed'").write.parquet(f"{out}/completed")
+    records.where("status <> 'completed'").write.parquet(f"{out}/set_apart")
+    return records

@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlens.operators.ordered import prior_max
 from ledgerlens.session import reliable_checkpoint
-from ledgerlens.streaming.common import file_stream, path_exists, write_batch_partition
+from ledgerlens.streaming.common import file_stream, only_partitions, path_exists, write_batch_partition
 
 LOG_SCHEMA = T.StructType([
     T.StructField("entry_id", T.LongType()),
@@ -39,7 +39,7 @@ FLAGGED = "entry_id long, batch_id long"
 
 
 def _flag_new_rows(stored: DataFrame, bucket_max: DataFrame, touched: DataFrame) -> DataFrame:
-    detail = stored.join(touched, "bucket", "left_semi")
+    detail = only_partitions(stored, touched, "bucket")
     per_id = detail.groupBy("bucket", "entry_id").agg(
         F.min("entry_date").alias("_lo"), F.max("entry_date").alias("_hi")
     )

@@ -15,6 +15,23 @@ def file_stream(spark: SparkSession, path: str, schema: StructType, files_per_ba
     return reader.parquet(path)
 
 
+MAX_LISTED_PARTITIONS = 10_000
+
+
+def only_partitions(stored: DataFrame, touched: DataFrame, column: str) -> DataFrame:
+    """The rows of ``stored`` in the partitions (``column``) that ``touched`` names.
+
+    A list in the filter lets Spark skip all other folders, which a join would read.  Only a micro-batch
+    that touches very many partitions takes the join.
+    """
+    from pyspark.sql import functions as F
+
+    listed = [r[0] for r in touched.select(column).distinct().limit(MAX_LISTED_PARTITIONS + 1).collect()]
+    if len(listed) > MAX_LISTED_PARTITIONS:
+        return stored.join(touched.select(column).distinct(), column, "left_semi")
+    return stored.where(F.col(column).isin(listed))
+
+
 def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
     """Write ``df`` as partition ``batch_id`` of ``path``, replacing only that partition."""
     from pyspark.sql import functions as F

@@ -2,7 +2,8 @@
 
 The sink itself is the de-duplication state: each micro-batch drops repeats
 inside itself and anti-joins (null-safe, on all five columns) against the sink
-rows of the same call dates only, since the sink is partitioned by call date.
+rows of the same call dates and arrival times only: the sink is partitioned by
+call date, and its files skip other arrival times.
 A replayed micro-batch finds its rows already present and adds nothing.
 """
 
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerlens.operators.calls import CALL_COLUMNS
+from ledgerlens.operators.calls import CALL_COLUMNS, ntz_literal
 from ledgerlens.plans.ingest import CALLS_SCHEMA
 from ledgerlens.streaming.common import file_stream, path_exists
 
@@ -33,6 +34,9 @@ def _new_rows(batch: DataFrame, sink: str) -> DataFrame:
         if None in dates:
             cond = cond | F.col("call_date").isNull()
         existing = existing.where(cond)
+    arrived = fresh.agg(F.min("received_at").alias("low"), F.max("received_at").alias("high"), F.count_if(F.col("received_at").isNull()).alias("without")).first()
+    if arrived["low"] is not None and not arrived["without"]:
+        existing = existing.where(F.col("received_at").between(ntz_literal(arrived["low"]), ntz_literal(arrived["high"])))
     same = [fresh[c].eqNullSafe(existing[c]) for c in CALL_COLUMNS]
     return fresh.join(existing, same, "left_anti")
 

@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlens.functions.signs import sign_of
 from ledgerlens.session import reliable_checkpoint
-from ledgerlens.streaming.common import file_stream, write_batch_partition
+from ledgerlens.streaming.common import file_stream, only_partitions, write_batch_partition
 
 POINTS_SCHEMA = T.StructType([
     T.StructField("series_id", T.LongType()),
@@ -60,9 +60,7 @@ def start_sign_counts(spark: SparkSession, source: str, out: str, checkpoint: st
         new.write.mode("append").partitionBy("seg").parquet(f"{out}/points")
         touched = new.select("series_id", "seg").distinct()
         stored = session.read.schema(STORED_POINTS).parquet(f"{out}/points")
-        points = stored.join(touched.select("seg").distinct(), "seg", "left_semi").join(
-            touched, ["series_id", "seg"], "left_semi"
-        )
+        points = only_partitions(stored, touched, "seg").join(touched, ["series_id", "seg"], "left_semi")
         write_batch_partition(segment_summaries(points), f"{out}/segments", batch_id)
 
     stream = file_stream(spark, source, POINTS_SCHEMA, files_per_batch)

@@ -6,7 +6,7 @@ import pytest
 
 from ledgerlens.session import fresh_dir
 from ledgerlens.streaming import audit, batching, ingest, signs
-from ledgerlens.streaming.common import run_until_caught_up
+from ledgerlens.streaming.common import only_partitions, run_until_caught_up
 
 
 def land(spark, rows, schema, folder):
@@ -93,3 +93,13 @@ def test_pending_counts_stream_upserts_per_micro_batch(spark):
     run_until_caught_up(counts.start_pending_counts(spark, src, pending, out, cp))
     got = sorted(map(tuple, counts.read_pending_counts(spark, out).collect()), key=str)
     assert got == sorted([(d1, 1, 4), (d1, None, 2)], key=str)
+
+
+def test_a_micro_batch_reads_only_the_partitions_it_touches(spark, capsys):
+    stored = fresh_dir(spark, "test-partitions")
+    spark.range(100).selectExpr("id", "id % 10 AS bucket").write.partitionBy("bucket").parquet(stored)
+    touched = spark.createDataFrame([(3,), (7,), (3,)], "bucket long")
+    found = only_partitions(spark.read.schema("id long, bucket long").parquet(stored), touched, "bucket")
+    assert found.count() == 20
+    found.explain()
+    assert "PartitionFilters: [bucket" in capsys.readouterr().out
