@@ -16,6 +16,7 @@ Classes are the connected components of such pairs.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from itertools import groupby
 from typing import NamedTuple
@@ -28,6 +29,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.blocks import Words, long_array, split_words, text_blocks
 from ledgerlens.llm.components import components
+from ledgerlens.llm.shared import Shared
 from ledgerlens.session import reliable_checkpoint, ship_package
 from ledgerlens.sources.tables import read_table
 
@@ -36,6 +38,7 @@ SIMILARITY = 0.8
 BANDS, ROWS = 21, 6  # of a signature; at a similarity of 0.8, 99.8% of pairs agree in a band; at 0.4, 8%
 ALL_BANDS = 2 * BANDS  # of a text
 CELL = 400  # texts that a task compares with each other
+RUN_BITS, COUNT_PARTS = 20, 64  # of the table that tells how rare a run is
 
 
 def _mix(x: np.ndarray, salt: int) -> np.ndarray:
@@ -64,6 +67,12 @@ def _shingles(words: Words, codes: np.ndarray, size: int = SHINGLE) -> tuple[np.
     return np.concatenate([runs[whole], np.array(alone, np.uint64)]), np.concatenate([texts[:len(runs)][whole], short])
 
 
+def _runs_by_text(texts: pa.Array) -> list[np.ndarray]:
+    words = split_words(texts)
+    runs, owner = _shingles(words, _word_codes(words))
+    return np.split(runs[np.argsort(owner, kind="stable")], np.cumsum(np.bincount(owner, minlength=len(texts)))[:-1])
+
+
 def signatures(runs: np.ndarray, texts: np.ndarray, n_texts: int, weighted: bool, length: int = BANDS * ROWS) -> np.ndarray:
     """ProbMinHash signatures, one row for each text; all 0 for a text without runs of words.
 
@@ -166,10 +175,7 @@ def _links(rows: DataFrame, among_members: bool) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int], Text]]:
         for block in text_blocks(batches):
-            words = split_words(block["text"])
-            runs, texts = _shingles(words, _word_codes(words))
-            order = np.argsort(texts, kind="stable")
-            own = np.split(runs[order], np.cumsum(np.bincount(texts, minlength=block.num_rows))[:-1])
+            own = _runs_by_text(block["text"])
             bands = block["bands"].flatten().to_numpy().reshape(-1, ALL_BANDS)
             for i, (group, cell, doc_id, visits, known) in enumerate(zip(*(block[c].to_pylist() for c in ("candidates", "cell", "doc_id", "visits", "known")))):
                 yield (group, cell), Text(doc_id, visits, bands[i], np.unique(own[i]), known)
@@ -190,13 +196,92 @@ def _candidates(texts: DataFrame) -> DataFrame:
     return components(banded.join(shared, "band").select("a", "b"))
 
 
+def _run_counts(texts: DataFrame) -> np.ndarray:
+    """How often the runs of words in ``texts`` occur, told apart by the first bits of their hashes only."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << RUN_BITS, np.int64)
+        for block in text_blocks(batches):
+            words = split_words(block["text"])
+            counts += np.bincount(_places(_shingles(words, _word_codes(words))[0]), minlength=len(counts))
+        yield packed(dict(enumerate(counts.reshape(COUNT_PARTS, -1))))
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, counts in zip(batch["part"].to_pylist(), batch["counts"].to_pylist()):
+                total[part] = total.get(part, 0) + np.frombuffer(counts, np.int64)
+        yield packed(total)
+
+    def packed(parts: dict[int, np.ndarray]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([long_array([*parts]), pa.array([x.tobytes() for x in parts.values()], pa.binary())], ["part", "counts"])
+
+    schema, total = "part long, counts binary", np.zeros((COUNT_PARTS, (1 << RUN_BITS) // COUNT_PARTS), np.int64)
+    for row in texts.select("text").mapInArrow(count, schema).repartition(COUNT_PARTS, "part").mapInArrow(add, schema).collect():
+        total[row["part"]] = np.frombuffer(row["counts"], np.int64)
+    return total.ravel()
+
+
+def _places(runs: np.ndarray) -> np.ndarray:
+    return (runs >> np.uint64(64 - RUN_BITS)).astype(np.int64)
+
+
+def rarest_runs(runs: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Of a text's distinct runs the rarest, as many as leave less than SIMILARITY of them; without those that no other text has.
+
+    Similar texts share one of these: each misses too few of the other's runs for all of them to be missing.
+    That holds for any order that is the same for all texts, so ``counts`` need not be exact.
+    """
+    seen = counts[_places(runs)]
+    order = np.lexsort((runs, seen))[:len(runs) - math.ceil(SIMILARITY * len(runs) - 1e-9) + 1]
+    return runs[order[seen[order] > 1]]
+
+
+def _sharing_rare_runs(texts: DataFrame) -> DataFrame:
+    """Columns node and component: the rows of ``texts`` (candidates, doc_id, text) that rare runs connect."""
+    ship_package()
+    shared = Shared(texts.sparkSession, _run_counts(texts))
+
+    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches):
+            found = [rarest_runs(np.unique(own), shared.value) for own in _runs_by_text(block["text"])]
+            sizes = [len(x) for x in found]
+            yield pa.RecordBatch.from_arrays(
+                [*(long_array(np.repeat(block[c].to_numpy(), sizes)) for c in ("candidates", "doc_id")), pa.array(np.concatenate(found).view(np.int64))], ["candidates", "a", "run"])
+
+    listed = texts.select("candidates", "doc_id", "text").mapInArrow(rare, "candidates long, a long, run long")
+    first = listed.groupBy("candidates", "run").agg(F.min("a").alias("b"), F.max("a").alias("last")).where("b < last").drop("last")
+    return components(listed.join(first, ["candidates", "run"]).select("a", "b"))
+
+
+def _still_apart(held: DataFrame, known: DataFrame) -> DataFrame:
+    """The texts of groups of several cells that must meet again, by the cells in which they do.
+
+    held: the texts with their cells.  known: columns node and component, the classes so far.  Groups
+    with a single class are done.  The others are split up by their texts' rarest runs, so pages that
+    have nothing but a template in common don't meet.  In what is left, the texts that aren't in the
+    first one's class visit every cell.
+    """
+    split = held.where("cells > 1").drop("cell", "cells").join(known.withColumnsRenamed({"node": "doc_id", "component": "known"}), "doc_id", "left").withColumn(
+        "known", F.coalesce("known", "doc_id"))
+    several = split.where("known <> candidates").select("candidates").distinct()
+    left = reliable_checkpoint(split.join(several, "candidates", "left_semi"))
+    near = reliable_checkpoint(_sharing_rare_runs(left).withColumnsRenamed({"node": "doc_id", "component": "group"}))
+    groups = near.join(left.select("doc_id", "known"), "doc_id").groupBy("group").agg(
+        F.ceil(F.count("*") / CELL).cast("int").alias("cells"), F.min_by("known", "doc_id").alias("first_known"), F.min("known").alias("a"), F.max("known").alias("b"))
+    placed = left.drop("candidates").join(near.join(groups.where("a < b"), "group"), "doc_id").withColumnRenamed("group", "candidates")
+    members = placed.withColumn("visits", F.lit(False)).withColumn("cell", F.pmod(F.xxhash64("doc_id"), "cells").cast("int"))
+    visitors = placed.where("known <> first_known").withColumn("visits", F.lit(True)).withColumn("cell", F.explode(F.sequence(F.lit(0), F.col("cells") - 1)))
+    return members.unionByName(visitors)
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Columns doc_id and class_id, the least doc_id of its class, for each row of ``docs`` (doc_id and text).
 
     A document without words (null, empty or blank text) is a class of its own.  Repeated rows get
     the same class.  Candidates of one component go to cells of about CELL texts, and their first text
     visits every cell.  Texts that join its class need no more comparisons with each other.  All
-    others then visit every cell too, so each candidate pair that could join two classes is compared.
+    others meet again with those that share one of their rarest runs, so each candidate pair that
+    could join two classes is compared.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     printed = reliable_checkpoint(fingerprints(docs))
@@ -205,18 +290,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     cells = grouped.groupBy("candidates").agg(F.ceil(F.count("*") / CELL).cast("int").alias("cells"))
     placed = grouped.join(cells, "candidates").withColumn("cell", F.pmod(F.xxhash64("doc_id"), "cells").cast("int"))
     held = reliable_checkpoint(placed.join(texts.drop("words_key"), "doc_id").join(docs, "doc_id").dropDuplicates(["doc_id"]))
-    every = F.explode(F.sequence(F.lit(0), F.col("cells") - 1))
 
     head = F.col("doc_id") == F.col("candidates")
     first = held.where(~head).withColumn("visits", F.lit(False)).unionByName(
-        held.where(head).withColumn("cell", every).withColumn("visits", F.lit(False)))
+        held.where(head).withColumn("cell", F.explode(F.sequence(F.lit(0), F.col("cells") - 1))).withColumn("visits", F.lit(False)))
     links = reliable_checkpoint(_links(first.withColumn("known", F.col("doc_id")), among_members=True))
-    known = reliable_checkpoint(components(links))
-    split = held.where("cells > 1").join(known.withColumnsRenamed({"node": "doc_id", "component": "known"}), "doc_id", "left").withColumn(
-        "known", F.coalesce("known", "doc_id"))
-    apart = split.where("known <> candidates")
-    more = _links(split.withColumn("visits", F.lit(False)).unionByName(apart.withColumn("cell", every).withColumn("visits", F.lit(True))),
-                  among_members=False)
+    more = _links(_still_apart(held, reliable_checkpoint(components(links))), among_members=False)
     classes = components(links.union(more))
     copies = texts.select("words_key", F.col("doc_id").alias("node")).join(classes, "node", "left").select(
         "words_key", F.coalesce("component", "node").alias("class_id"))

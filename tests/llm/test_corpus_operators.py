@@ -6,6 +6,7 @@ import zlib
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -99,6 +100,31 @@ def test_near_duplicates_equal_all_pairs(spark, docs, monkeypatch, cell):
     assert {r["doc_id"]: r["class_id"] for r in found.collect()} == plain_classes(rows)
 
 
+def test_pages_that_share_a_template_do_not_all_meet(spark, monkeypatch):
+    """Two thirds of each made-up page are the same; every tenth has a near copy."""
+    monkeypatch.setattr(near_duplicates, "CELL", 20)
+    sent, links = [], near_duplicates._links
+    monkeypatch.setattr(near_duplicates, "_links", lambda rows, among_members: (sent.append(0 if among_members else rows.count()), links(rows, among_members))[1])
+    template = prose(1, 140)
+    for n in (150, 300):
+        rows = [(i, f"{template} {prose(100 + i, 70)}") for i in range(n)]
+        rows += [(1000 + i, text + " end") for i, text in rows[::10]]
+        found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(4))
+        assert {r["doc_id"]: r["class_id"] for r in found.collect()} == {i: i % 1000 for i, _ in rows}
+    assert sent[3] <= 2.2 * sent[1] and sent[1] <= 2 * 165
+
+
+def test_similar_texts_share_a_rare_run():
+    draw = np.random.default_rng(1)
+    counts = draw.integers(2, 50, 1 << near_duplicates.RUN_BITS)
+    for size in [*range(1, 40), 99, 250]:
+        runs = np.unique(draw.integers(1 << 63, size=size + size // 5 + 1, dtype=np.uint64))
+        for spare in range(size // 5 + 1):
+            one, other = draw.permutation(runs[spare:]), runs[:len(runs) - (size // 5 - spare)]
+            if len(np.intersect1d(one, other)) >= 0.8 * len(runs):
+                assert len(np.intersect1d(near_duplicates.rarest_runs(one, counts), near_duplicates.rarest_runs(other, counts)))
+
+
 def test_near_duplicates_where_one_copy_repeats_a_line(spark):
     rows = []
     for k in range(5):
