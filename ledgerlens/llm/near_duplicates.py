@@ -198,25 +198,28 @@ def _candidates(texts: DataFrame) -> DataFrame:
 
 def _run_counts(texts: DataFrame) -> np.ndarray:
     """How often the runs of words in ``texts`` occur, told apart by the first bits of their hashes only."""
+    width = (1 << RUN_BITS) // COUNT_PARTS
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << RUN_BITS, np.int64)
         for block in text_blocks(batches):
             words = split_words(block["text"])
             counts += np.bincount(_places(_shingles(words, _word_codes(words))[0]), minlength=len(counts))
-        yield packed(dict(enumerate(counts.reshape(COUNT_PARTS, -1))))
+        seen = np.flatnonzero(counts)
+        starts = np.searchsorted(seen, np.arange(COUNT_PARTS + 1) * width).astype(np.int32)
+        listed = (pa.ListArray.from_arrays(pa.array(starts), pa.array(x)) for x in (seen % width, counts[seen]))
+        yield pa.RecordBatch.from_arrays([long_array(np.arange(COUNT_PARTS)), *listed], ["part", "places", "counts"]).filter(pa.array(np.diff(starts) > 0))
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[int, np.ndarray] = {}
         for batch in batches:
-            for part, counts in zip(batch["part"].to_pylist(), batch["counts"].to_pylist()):
-                total[part] = total.get(part, 0) + np.frombuffer(counts, np.int64)
-        yield packed(total)
-
-    def packed(parts: dict[int, np.ndarray]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([long_array([*parts]), pa.array([x.tobytes() for x in parts.values()], pa.binary())], ["part", "counts"])
+            for i, part in enumerate(batch["part"].to_pylist()):
+                places, counts = (batch[c][i].values.to_numpy() for c in ("places", "counts"))
+                total.setdefault(part, np.zeros(width, np.int64))[places] += counts
+        yield pa.RecordBatch.from_arrays([long_array([*total]), pa.array([x.tobytes() for x in total.values()], pa.binary())], ["part", "counts"])
 
-    schema, total = "part long, counts binary", np.zeros((COUNT_PARTS, (1 << RUN_BITS) // COUNT_PARTS), np.int64)
-    for row in texts.select("text").mapInArrow(count, schema).repartition(COUNT_PARTS, "part").mapInArrow(add, schema).collect():
+    found, total = texts.select("text").mapInArrow(count, "part long, places array<long>, counts array<long>"), np.zeros((COUNT_PARTS, width), np.int64)
+    for row in found.repartition(COUNT_PARTS, "part").mapInArrow(add, "part long, counts binary").collect():
         total[row["part"]] = np.frombuffer(row["counts"], np.int64)
     return total.ravel()
 

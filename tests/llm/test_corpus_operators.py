@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -114,6 +115,12 @@ def test_pages_that_share_a_template_do_not_all_meet(spark, monkeypatch):
     assert sent[3] <= 2.2 * sent[1] and sent[1] <= 2 * 165
 
 
+def test_run_counts_are_those_of_all_texts(docs):
+    runs = near_duplicates._runs_by_text(pa.array([r["text"] for r in docs.select("text").collect()]))
+    expected = np.bincount(near_duplicates._places(np.concatenate(runs)), minlength=1 << near_duplicates.RUN_BITS)
+    assert (near_duplicates._run_counts(docs) == expected).all()
+
+
 def test_similar_texts_share_a_rare_run():
     draw = np.random.default_rng(1)
     counts = draw.integers(2, 50, 1 << near_duplicates.RUN_BITS)
