@@ -38,6 +38,7 @@ SIMILARITY = 0.8
 BANDS, ROWS = 21, 6  # of a signature; at a similarity of 0.8, 99.8% of pairs agree in a band; at 0.4, 8%
 ALL_BANDS = 2 * BANDS  # of a text
 CELL = 400  # texts that a task compares with each other
+BROADCAST_GROUPS = 1_000_000  # numbers of groups that are sent to all tasks, at most
 RUN_BITS, COUNT_PARTS = 20, 64  # of the table that tells how rare a run is
 
 
@@ -264,12 +265,13 @@ def _still_apart(held: DataFrame, known: DataFrame) -> DataFrame:
     have nothing but a template in common don't meet.  In what is left, the texts that aren't in the
     first one's class visit every cell.
     """
-    split = held.where("cells > 1").drop("cell", "cells").join(known.withColumnsRenamed({"node": "doc_id", "component": "known"}), "doc_id", "left").withColumn(
-        "known", F.coalesce("known", "doc_id"))
-    several = split.where("known <> candidates").select("candidates").distinct()
-    left = reliable_checkpoint(split.join(several, "candidates", "left_semi"))
-    near = reliable_checkpoint(_sharing_rare_runs(left).withColumnsRenamed({"node": "doc_id", "component": "group"}))
-    groups = near.join(left.select("doc_id", "known"), "doc_id").groupBy("group").agg(
+    large = held.where("cells > 1").drop("cell", "cells")
+    classed = reliable_checkpoint(large.select("doc_id", "candidates").join(known.withColumnsRenamed({"node": "doc_id", "component": "known"}), "doc_id", "left").withColumn(
+        "known", F.coalesce("known", "doc_id")))
+    several = reliable_checkpoint(classed.where("known <> candidates").select("candidates").distinct())
+    left = large.join(F.broadcast(several) if several.count() <= BROADCAST_GROUPS else several, "candidates", "left_semi")
+    near = reliable_checkpoint(_sharing_rare_runs(left).withColumnsRenamed({"node": "doc_id", "component": "group"})).join(classed.select("doc_id", "known"), "doc_id")
+    groups = near.groupBy("group").agg(
         F.ceil(F.count("*") / CELL).cast("int").alias("cells"), F.min_by("known", "doc_id").alias("first_known"), F.min("known").alias("a"), F.max("known").alias("b"))
     placed = left.drop("candidates").join(near.join(groups.where("a < b"), "group"), "doc_id").withColumnRenamed("group", "candidates")
     members = placed.withColumn("visits", F.lit(False)).withColumn("cell", F.pmod(F.xxhash64("doc_id"), "cells").cast("int"))
