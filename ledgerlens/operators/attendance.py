@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.exchange import split_shifts
+from ledgerlens.operators.exchange import split_shifts, staffing_requirement
 
 
 def _monday(moment: Column) -> Column:
@@ -70,3 +70,33 @@ def missed_calls(log: DataFrame, shifts: DataFrame) -> DataFrame:
     known = moments.select("date", "at", *(F.sum(c).over(day).alias(c) for c in ("on_duty", "free"))).join(carry, "date").select(
         F.col("at").alias("started_at"), *((F.col(c) + F.col(f"{c}_before")).alias(c) for c in ("on_duty", "free")))
     return missed.join(known, "started_at").select("call_id", "started_at", "on_duty", "free")
+
+
+def roster_gaps(log: DataFrame, shifts: DataFrame, target: float = 0.8, wait_s: float = 20) -> DataFrame:
+    """(date, hour, needed, on_duty, gap): operators that each hour needs, and the fewest on duty at any moment of it.
+
+    Covers the dates on which a shift starts and the hours that have calls to learn the need from.  Changes
+    in the number on duty are summed up within each hour, with a carry from the table of hours before, so
+    one task gets the moments of an hour.  Shifts count up to the end of the last date, however far off they end.
+    """
+    usable = split_shifts(shifts)[0]
+    dates = usable.select(F.to_date("shift_start").alias("date")).distinct()
+    known_end = F.date_add(dates.agg(F.max("date")).scalar(), 1).cast("timestamp_ntz")
+    duty = duty_and_talk(log.where(F.lit(False)), usable.withColumn("shift_end", F.least("shift_end", known_end)))
+    changes = duty.select(F.explode(F.array(
+        F.struct(F.col("start").alias("at"), F.lit(1).alias("step"), F.lit(False).alias("asked")),
+        F.struct(F.col("end").alias("at"), F.lit(-1).alias("step"), F.lit(False).alias("asked")))).alias("m")).select("m.*")
+    starts = dates.withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23)))).select(
+        F.timestamp_add("HOUR", "hour", F.col("date").cast("timestamp_ntz")).alias("at"), F.lit(0).alias("step"), F.lit(True).alias("asked"))
+    moments = changes.unionByName(starts).groupBy("at").agg(F.sum("step").alias("step"), F.max("asked").alias("asked"))
+    hour = Window.partitionBy("date", "hour").orderBy("at")
+    hours = (
+        moments.withColumns({"date": F.to_date("at"), "hour": F.hour("at")})
+        .withColumn("running", F.sum("step").over(hour))
+        .groupBy("date", "hour").agg(F.sum("step").alias("step"), F.min("running").alias("lowest"), F.max("asked").alias("asked"))
+    )
+    earlier = Window.orderBy("date", "hour").rowsBetween(Window.unboundedPreceding, -1)
+    staffed = hours.withColumn("on_duty", F.coalesce(F.sum("step").over(earlier), F.lit(0)) + F.col("lowest")).where("asked")
+    needed = staffing_requirement(log, target, wait_s).select("weekday", "hour", F.col("operators").alias("needed"))
+    return staffed.withColumn("weekday", F.weekday("date") + 1).join(F.broadcast(needed), ["weekday", "hour"]).select(  # 168 rows at most
+        "date", "hour", "needed", "on_duty", (F.col("on_duty") - F.col("needed")).alias("gap"))

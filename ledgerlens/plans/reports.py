@@ -393,6 +393,16 @@ def missed_call_review(spark: SparkSession, folder: str) -> DataFrame:
     return attendance.missed_calls(_exchange(spark, folder), read_table(spark, folder, "shifts"))
 
 
+def roster_gaps(spark: SparkSession, folder: str, target: float = 0.8, wait_s: float = 20) -> DataFrame:
+    """Hours of the roster with too few or too many operators for the calls that they get."""
+    return attendance.roster_gaps(_exchange(spark, folder), read_table(spark, folder, "shifts"), target, wait_s)
+
+
+def final_count_estimate(spark: SparkSession, folder: str, at=_dt.datetime(2023, 4, 15)) -> DataFrame:
+    """Calls that each date will have once its late records are in, so that fresh statistics aren't read as too low."""
+    return estimates.final_count_estimate(_calls(spark, folder), at)
+
+
 def fifo_settlement(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Money out settled against money in, oldest first; what stays open is written to a new table under ``out``."""
     from ledgerlens.session import fresh_dir, reliable_checkpoint

@@ -101,3 +101,28 @@ def test_distinct_calls_within_two_percent(spark, sf001, con):
     got = {r[0]: r[1] for r in estimates.approx_distinct_call_ids(calls).collect()}
     for d, n in exact.items():
         assert abs(got[d] - n) <= 0.02 * n, (d, got[d], n)
+
+
+@pytest.mark.parametrize("folder", ["sf0001", "sf001"])
+def test_final_counts_halve_the_shortfall_of_fresh_counts(spark, folder, request):
+    where, now = request.getfixturevalue(folder), dt.datetime(2023, 4, 15)
+    final = {d: (arrived, n) for d, arrived, n in duck(where).sql(
+        "SELECT call_date, count(*) FILTER (received_at <= '2023-04-15'), count(*) FROM calls WHERE call_date < '2023-04-15' GROUP BY 1").fetchall() if arrived}
+    got = {r.date: r for r in reports.final_count_estimate(spark, where, now).collect()}
+    assert {d: r.arrived for d, r in got.items()} == {d: arrived for d, (arrived, _) in final.items()}
+    assert all(r.estimate >= r.arrived for r in got.values())
+    missing = sum(n - arrived for arrived, n in final.values())
+    assert sum(abs(got[d].estimate - n) for d, (_, n) in final.items()) <= missing / 2 + len(got) / 2
+
+
+def test_final_counts_on_worked_rows(spark):
+    """One call in five comes a day late and one in six of the five two days late, seen on the 1st; read at noon on the 4th."""
+    def arrived(day, later, n):
+        return [(dt.date(2023, 3, day), dt.datetime(2023, 3, day + later, 11))] * n
+
+    calls = spark.createDataFrame(
+        arrived(1, 0, 4) + arrived(1, 1, 1) + arrived(1, 2, 1) + arrived(2, 0, 8) + arrived(2, 1, 2) + arrived(3, 0, 10) + arrived(3, 1, 3) + arrived(3, 2, 9)
+        + arrived(4, 0, 5) + [(dt.date(1990, 1, 1), dt.datetime(2023, 3, 2)), (None, dt.datetime(2023, 3, 2))], "call_date date, received_at timestamp_ntz")
+    got = {r.date.isoformat(): (r.arrived, round(r.estimate, 6)) for r in estimates.final_count_estimate(calls, dt.datetime(2023, 3, 4, 12)).collect()}
+    # By the second day 15 calls (5 + 10) of the 1st and 2nd were in, and one more came in later.
+    assert got == {"1990-01-01": (1, 1.0), "2023-03-01": (6, 6.0), "2023-03-02": (10, 10.0), "2023-03-03": (13, round(13 * 16 / 15, 6))}

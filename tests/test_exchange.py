@@ -112,3 +112,14 @@ def test_incomplete_records_take_the_only_call_that_fits(spark):
     assert found == {
         "1": ("AA", day, 1, "completed"), "2": ("bb", day, None, "ambiguous"), "3": ("BB", day, 2, "completed"), "4": ("CC", day, 3, "completed"), "5": (" ", day, 3, "ambiguous"),
         "6": ("ee", None, None, "unknown"), "7": ("CC", day, 3, "completed"), "9": ("aa", None, 2, "unknown")}
+
+
+def test_roster_gaps_take_the_emptiest_moment_of_an_hour(spark):
+    """Operator 1 leaves at 8:30 and 2 comes at 8:40; a repeated, an overlapping and an endless shift count once."""
+    shifts = spark.createDataFrame([
+        (1, "x", at(6, 7), at(6, 8, 30)), (1, "y", at(6, 7, 30), at(6, 8)), (2, "x", at(6, 8, 40), at(7, 9, 20)), (2, "x", at(6, 8, 40), at(7, 9, 20)),
+        (3, "x", at(7, 9), dt.datetime(9999, 12, 31)), (None, "x", at(6, 7), at(6, 9)), (4, "x", at(8, 7), at(8, 7))], SHIFTS)
+    log = spark.createDataFrame([(str(h), 1, at(day, h), 60) for day in (6, 7) for h in (7, 8, 9)], LOG)
+    first, second = dt.date(2023, 3, 6), dt.date(2023, 3, 7)
+    assert rows(attendance.roster_gaps(log, shifts)) == [
+        (first, 7, 1, 1, 0), (first, 8, 1, 0, -1), (first, 9, 1, 1, 0), (second, 7, 1, 1, 0), (second, 8, 1, 1, 0), (second, 9, 1, 1, 0)]
