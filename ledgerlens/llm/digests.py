@@ -1,14 +1,12 @@
 """Similarity digests of documents from their improbable features.
 
-A feature is a window of bytes.  Text seldom fills a window with as many different bytes as it
-could, so the rarity of a window grows with its entropy.  Blanks, rules and other runs that many
-documents share have little entropy and rank last.  A window that is the rarest of its neighbourhood
-often enough is selected.  The selected features go to a chain of Bloom filters, a new one after
-every FEATURES; two digests are as alike as the bits of their filters overlap, beyond what chance
-gives.
-
-A short text has too few windows to choose from.  So it has a second chain, of all its runs of a few
-bytes, and two texts that both have one are compared by it.  All others are compared by their windows.
+A feature is a window of bytes: each byte of a text with those before it, blanks before the text's
+start.  So a text has a window for each byte, and all texts are measured alike, however short.  Text
+seldom fills a window with as many different bytes as it could, so the rarity of a window grows with
+its entropy.  Blanks, rules and other runs that many documents share have little entropy and rank
+last.  A window that is the rarest of its neighbourhood often enough is selected.  The selected
+features go to a chain of Bloom filters, a new one after every FEATURES; two digests are as alike as
+the bits of their filters overlap, beyond what chance gives.
 """
 
 from __future__ import annotations
@@ -28,18 +26,22 @@ from ledgerlens.llm.blocks import text_blocks
 from ledgerlens.session import ship_package, shuffle_partitions
 from ledgerlens.sources.tables import read_table
 
-WINDOW = 32  # bytes of a feature, and windows of a neighbourhood
-RUN = 8  # bytes of a run
-SHORT = 8 * WINDOW  # bytes; a shorter text has a chain of its runs too
-POPULAR = 8  # neighbourhoods in which a selected window is the rarest
+WINDOW = 16  # bytes of a feature
+NEAR = 8  # windows of a neighbourhood
+POPULAR = 2  # neighbourhoods in which a selected window is the rarest
 BITS, HASHES, FEATURES = 2048, 5, 160
+BLOCK = 1024  # filters of each text that are compared at a time
 
 # What a byte adds to the entropy's sum when its count in the window goes from n - 1 to n.
 _STEP = np.diff([0, 0, *(round(1000 * n * np.log2(n)) for n in range(2, WINDOW + 1))], prepend=0).astype(np.int32)
 
 
+def padded(text: bytes) -> np.ndarray:
+    return np.frombuffer(b" " * (WINDOW - 1) + text, np.uint8)
+
+
 def entropies(text: np.ndarray) -> np.ndarray:
-    """1000 times the entropy of each window of the text, up to a constant."""
+    """1000 times the entropy of each window of the padded text, up to a constant."""
     n = len(text)
     if n < WINDOW:
         return np.zeros(0, np.int32)
@@ -60,29 +62,19 @@ def select(ranks: np.ndarray) -> np.ndarray:
         return np.zeros(0, np.int64)
     best = (ranks.astype(np.int64) << 32) - np.arange(len(ranks))
     near, reach = best, 1
-    while reach < min(WINDOW, len(ranks)):
-        step = min(reach, WINDOW - reach, len(near) - 1)
+    while reach < min(NEAR, len(ranks)):
+        step = min(reach, NEAR - reach, len(near) - 1)
         near = np.maximum(near[:-step], near[step:])
         reach += step
     won = np.bincount(-near & 0xFFFFFFFF, minlength=len(ranks))
     return np.flatnonzero(won >= min(POPULAR, won.max()))
 
 
-class Chains(NamedTuple):
-    """The Bloom filters of a text, each as an integer of BITS bits."""
-
-    windows: list[int]
-    runs: list[int]  # none for a text of SHORT bytes or more
-
-
-def filters(text: bytes, ranks: np.ndarray) -> Chains:
-    view = np.lib.stride_tricks.sliding_window_view
-    windows = _chain(view(np.frombuffer(text, np.uint8), WINDOW)[select(ranks)]) if len(ranks) else []
-    runs = _chain(view(np.frombuffer(text.ljust(RUN, b"\0"), np.uint8), RUN)) if 0 < len(text) < SHORT else []
-    return Chains(windows, runs)
-
-
-def _chain(windows: np.ndarray) -> list[int]:
+def filters(text: bytes, ranks: np.ndarray) -> np.ndarray:
+    """The chain of Bloom filters of a text, one in each row, eight bits in a byte."""
+    if not text:
+        return np.zeros((0, BITS // 8), np.uint8)
+    windows = np.lib.stride_tricks.sliding_window_view(padded(text), WINDOW)[select(ranks)]
     hashed = np.zeros(len(windows), np.uint64)
     for part in np.ascontiguousarray(windows).view("<u8").T:
         hashed = (hashed ^ part) * np.uint64(0x9E3779B97F4A7C15)
@@ -91,61 +83,55 @@ def _chain(windows: np.ndarray) -> list[int]:
     chain = np.zeros((-(-len(hashed) // FEATURES), BITS), bool)
     for k in range(HASHES):
         chain[np.arange(len(hashed)) // FEATURES, (hashed >> np.uint64(11 * k)).astype(np.int64) % BITS] = True
-    return [int.from_bytes(x.tobytes(), "big") for x in np.packbits(chain, axis=1)]
+    return np.packbits(chain, axis=1)
 
 
-def likeness(a: Chains, b: Chains) -> float:
-    """0 to 1: how alike two texts are by the kind of feature that both have."""
-    if a == b:
+def likeness(a: np.ndarray, b: np.ndarray) -> float:
+    """0 to 1: how far the bits of the shorter chain lie in the best filters of the other, beyond chance."""
+    if np.array_equal(a, b):
         return 1.0
-    return _overlap(a.runs, b.runs) if a.runs and b.runs else _overlap(a.windows, b.windows)
-
-
-def _overlap(a: list[int], b: list[int]) -> float:
-    """How far the bits of the shorter chain lie in the best filters of the other, beyond chance."""
-    if len(a) > len(b) or len(a) == len(b) and a > b:
+    if not len(a) or not len(b):
+        return 0.0
+    if (len(a), a.tobytes()) > (len(b), b.tobytes()):
         a, b = b, a
     total = score = 0.0
-    sizes = [y.bit_count() for y in b]
-    for x in a:
-        n, best = x.bit_count(), 0.0
-        for y, m in zip(b, sizes):
-            chance = n * m / BITS
-            best = max(best, ((x & y).bit_count() - chance) / (min(n, m) - chance))
-        total, score = total + n, score + n * best
-    return min(1.0, score / total) if total else 0.0
+    for i in range(0, len(a), BLOCK):
+        x = np.unpackbits(a[i:i + BLOCK], axis=1).astype(np.float32)
+        n, best = x.sum(1), np.zeros(len(x))
+        for j in range(0, len(b), BLOCK):
+            y = np.unpackbits(b[j:j + BLOCK], axis=1).astype(np.float32)
+            m = y.sum(1)
+            chance = np.outer(n, m) / BITS
+            best = np.maximum(best, ((x @ y.T - chance) / (np.minimum.outer(n, m) - chance)).max(1))
+        total, score = total + float(n.sum()), score + float(n @ best)
+    return min(1.0, score / total)
 
 
-def written(chains: Chains) -> str:
-    """The filters of the windows in base64, and after a dot those of the runs, if there are any."""
-    windows, runs = (base64.b64encode(b"".join(x.to_bytes(BITS // 8, "big") for x in chain)).decode() for chain in chains)
-    return f"{windows}.{runs}" if runs else windows
+def written(chain: np.ndarray) -> str:
+    return base64.b64encode(chain.tobytes()).decode()
 
 
 class Digest(NamedTuple):
     text: str
     ranks: np.ndarray
-    chain: Chains
+    chain: np.ndarray
 
     @classmethod
     def of(cls, text: str) -> Digest:
-        ranks = entropies(np.frombuffer(text.encode(), np.uint8))
+        ranks = entropies(padded(text.encode()))
         return cls(text, ranks, filters(text.encode(), ranks))
 
 
-def edit(one: Digest, other: Digest) -> tuple[str, Chains]:
+def edit(one: Digest, other: Digest) -> tuple[str, np.ndarray]:
     """The text with its last quarter replaced by the start of the other, and its filters.
 
     Windows inside either text have the entropy that they have there; only those across the seam
     are new.
     """
     cut = len(one.text) // 4
-    kept, new = one.text[:len(one.text) - cut], other.text[:cut]
-    a, b, text = len(kept.encode()), len(new.encode()), (kept + new).encode()
-    if min(a, b) < WINDOW:
-        return kept + new, filters(text, entropies(np.frombuffer(text, np.uint8)))
-    seam = entropies(np.frombuffer(text[a - WINDOW + 1:a + WINDOW - 1], np.uint8))
-    return kept + new, filters(text, np.concatenate([one.ranks[:a - WINDOW + 1], seam, other.ranks[:b - WINDOW + 1]]))
+    kept, new = one.text[:len(one.text) - cut].encode(), other.text[:cut].encode()
+    seam = entropies(padded(kept + new[:WINDOW - 1])[len(kept):])
+    return (kept + new).decode(), filters(kept + new, np.concatenate([one.ranks[:len(kept)], seam, other.ranks[WINDOW - 1:len(new)]]))
 
 
 def with_following(docs: DataFrame) -> DataFrame:

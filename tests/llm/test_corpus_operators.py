@@ -199,13 +199,23 @@ def test_digests_know_edited_texts(spark, docs, no_docs):
 
 
 def test_digests_of_near_copies_of_any_length():
-    for size in range(40, 400, 4):
+    for size in (*range(20, 400, 4), 3000, 50_000):
         text, longer, other = prose(size, 100)[:size], prose(size, 100)[:size] + " end", prose(size + 1000, 100)[:size]
         own = digests.Digest.of(text).chain
         assert digests.likeness(own, digests.Digest.of(longer).chain) > 0.7 > digests.likeness(own, digests.Digest.of(other).chain)
     assert digests.likeness(digests.Digest.of("").chain, digests.Digest.of("short").chain) == 0
 
 
+def test_edited_digests_equal_those_of_the_edited_text():
+    """Of texts shorter and longer than a window, with letters of several bytes."""
+    texts = ["", "a", "ab cd", "größer als zwölf", prose(1, 9), "日本語の文" * 9, prose(2, 90)]
+    for one in map(digests.Digest.of, texts):
+        for other in map(digests.Digest.of, texts):
+            text, chain = digests.edit(one, other)
+            assert text == one.text[:len(one.text) - len(one.text) // 4] + other.text[:len(one.text) // 4]
+            assert (chain == digests.Digest.of(text).chain).all()
+
+
 def test_languages_of_single_and_mixed_texts(spark, no_docs):
     known = spark.createDataFrame([(lang, prose(i, 80, lang)) for i in range(40) for lang in ("en", "de")], "lang string, text string")
     rows = [(1, prose(500, 50)), (2, prose(501, 50, "de")), (3, prose(502, 60) + " " + prose(503, 40, "de")), (4, None), (5, "12 + 3"), (6, "")]
