@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 2 << 20  # of text; the arrays that are made from it take up to 30 times as much
 
 
 def text_blocks(batches: Iterable[pa.RecordBatch], column: str = "text",
@@ -26,7 +26,7 @@ def text_blocks(batches: Iterable[pa.RecordBatch], column: str = "text",
             start = stop
 
 
-def merged(batches: Iterable[pa.RecordBatch], limit: int = 4 * BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+def merged(batches: Iterable[pa.RecordBatch], limit: int = 16 * BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """Join consecutive batches up to about ``limit`` bytes, for work that gains from many rows."""
     held: list[pa.RecordBatch] = []
     for batch in batches:

@@ -134,7 +134,7 @@ def periodic_runs(docs: DataFrame) -> DataFrame:
     ship_package()
 
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, limit=BLOCK_BYTES // 2):
+        for block in text_blocks(batches, limit=2 * BLOCK_BYTES):
             words = split_words(block["text"])
             start, length, period = find_runs(words).T
             text = np.searchsorted(words.starts, start, side="right") - 1

@@ -3,13 +3,15 @@
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from ledgerlens.llm import bpe, piece_counts, quality
+from ledgerlens.llm import bpe, near_duplicates, piece_counts, quality
+from ledgerlens.llm.blocks import split_words, text_blocks
 from ledgerlens.llm.pretokens import default_tokenizer
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -50,6 +52,21 @@ def test_quality_keeps_all_columns_and_takes_an_empty_table(docs, no_docs):
     assert quality.language_references(no_docs) == {} and quality.quality_report(no_docs, {}).count() == 0
 
 
+def test_a_large_batch_needs_little_memory():
+    """8 MB of made-up words in one batch, signed and measured."""
+    draw = random.Random(2)
+    batch = pa.record_batch({"text": [" ".join(f"w{draw.randrange(2000)}" for _ in range(300)) for _ in range(5000)]})
+    tracemalloc.start()
+    for block in text_blocks([batch]):
+        words = split_words(block["text"])
+        runs, texts = near_duplicates._shingles(words, near_duplicates._word_codes(words))
+        near_duplicates.signatures(runs, texts, block.num_rows, weighted=True)
+        quality.measure(block["text"], {})
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 60e6
+
+
 @pytest.fixture(scope="module")
 def encoder():
     with open(default_tokenizer(), encoding="utf-8") as file:
