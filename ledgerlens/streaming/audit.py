@@ -1,8 +1,9 @@
 """Flag backdated inserts while the insert log streams in.
 
-Rows may arrive in any order.  The received log is stored partitioned by a
-fixed id bucket (id >> ``shift``), with a small table of the latest date per
-bucket.  New rows can change flags in two ways only, and each micro-batch
+Rows may arrive in any order.  The received log is stored partitioned by id
+bucket (id >> ``shift``), with a small table of the latest date per bucket.  The
+first rows settle ``shift``: however far apart ids lie, a bucket holds many rows,
+so the number of folders follows the number of rows.  New rows can change flags in two ways only, and each micro-batch
 re-audits just those rows:
 
 1. a new row is flagged by rows with smaller ids: its bucket's stored rows
@@ -20,6 +21,8 @@ maximum, and rewrites its own partition of flagged ids.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,6 +39,20 @@ LOG_SCHEMA = T.StructType([
 STORED_LOG = "entry_id long, entry_date date, bucket long"
 BUCKET_MAX = "bucket long, bucket_max date"
 FLAGGED = "entry_id long, batch_id long"
+LAYOUT = "shift int"
+ROWS_PER_BUCKET = 250_000
+FORMER_SHIFT = 16  # of stored logs without a layout
+
+
+def _settled_shift(session: SparkSession, out: str, low: int, high: int, n: int) -> int:
+    """The shift of the log stored in ``out``; a new log gets one by the ids of its first ``n`` rows."""
+    path = f"{out}/layout"
+    settled = session.read.schema(LAYOUT).parquet(path).first() if path_exists(session, path) else None
+    if settled is not None:
+        return settled["shift"]
+    shift = FORMER_SHIFT if path_exists(session, f"{out}/log") else min(62, math.ceil(math.log2(max(1, (high - low + 1) * ROWS_PER_BUCKET / n))))
+    session.createDataFrame([(shift,)], LAYOUT).coalesce(1).write.mode("overwrite").parquet(path)
+    return shift
 
 
 def _flag_new_rows(stored: DataFrame, bucket_max: DataFrame, touched: DataFrame) -> DataFrame:
@@ -70,18 +87,20 @@ def _flag_older_rows(stored: DataFrame, new: DataFrame, low: int, latest, shift:
 
 def start_backdating_audit(spark: SparkSession, source: str, out: str, checkpoint: str,
                            files_per_batch: int | None = None, available_now: bool = True,
-                           shift: int = 16) -> StreamingQuery:
+                           shift: int | None = None) -> StreamingQuery:
     def audit(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         new = (
             batch.where(F.col("entry_id").isNotNull() & F.col("entry_date").isNotNull())
-            .select("entry_id", "entry_date", F.shiftright("entry_id", shift).alias("bucket"))
+            .select("entry_id", "entry_date")
         )
         new = reliable_checkpoint(new)
-        stats = new.agg(F.min("entry_id").alias("low"), F.max("entry_date").alias("latest")).first()
+        stats = new.agg(F.min("entry_id").alias("low"), F.max("entry_id").alias("high"), F.max("entry_date").alias("latest"), F.count("*").alias("n")).first()
         if stats["low"] is None:
             return
-        new.write.mode("append").partitionBy("bucket").parquet(f"{out}/log")
+        bits = _settled_shift(session, out, stats["low"], stats["high"], stats["n"]) if shift is None else shift
+        new = new.withColumn("bucket", F.shiftright("entry_id", bits))
+        new.hint("rebalance", "bucket").write.mode("append").partitionBy("bucket").parquet(f"{out}/log")
         new.groupBy("bucket").agg(F.max("entry_date").alias("bucket_max")).write.mode("append").parquet(
             f"{out}/bucket_max"
         )
@@ -89,7 +108,7 @@ def start_backdating_audit(spark: SparkSession, source: str, out: str, checkpoin
         bucket_max = session.read.schema(BUCKET_MAX).parquet(f"{out}/bucket_max")
         touched = new.select("bucket").distinct()
         flagged = _flag_new_rows(stored, bucket_max, touched).unionByName(
-            _flag_older_rows(stored, new, int(stats["low"]), stats["latest"], shift)
+            _flag_older_rows(stored, new, int(stats["low"]), stats["latest"], bits)
         ).distinct()
         if path_exists(session, f"{out}/flagged"):
             known = (

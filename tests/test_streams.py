@@ -103,3 +103,14 @@ def test_a_micro_batch_reads_only_the_partitions_it_touches(spark, capsys):
     assert found.count() == 20
     found.explain()
     assert "PartitionFilters: [bucket" in capsys.readouterr().out
+
+
+def test_log_folders_follow_the_rows_not_the_ids(spark):
+    """Ids lie a million apart; the last one comes too late and in a second run of the stream."""
+    source, out, checkpoint = (fresh_dir(spark, f"sparse-{x}") for x in ("in", "out", "checkpoint"))
+    rows = spark.range(1, 41).selectExpr("id * 1000000 AS entry_id", "DATE'2023-01-01' + CAST(id AS INT) AS entry_date")
+    for part in (rows, spark.sql("SELECT 50000000L AS entry_id, DATE'2023-01-05' AS entry_date")):
+        part.coalesce(1).write.mode("append").parquet(source)
+        run_until_caught_up(audit.start_backdating_audit(spark, source, out, checkpoint))
+    assert [r[0] for r in audit.read_flagged(spark, out).collect()] == [50000000]
+    assert spark.read.parquet(f"{out}/log").select("bucket").distinct().count() == 1
