@@ -47,11 +47,12 @@ class WorkbookRefresh:
 
     def run(self, run_at=None) -> None:
         run_at = parse_run_at(run_at)
-        calls = read_workbooks(self.spark, self.calls_path, self.calls_sheet, self.cell_range)
+        calls = read_workbooks(self.spark, self.calls_path, self.calls_sheet, self.cell_range).persist()  # opening them is most of the work
         pending = read_workbooks(self.spark, self.pending_path, self.pending_sheet, self.cell_range)
         snap = PendingDates.snapshot(pending, "date")
         counts = reliable_checkpoint(stat_oper_counts(calls.withColumnRenamed("date", "call_date"), snap))
         write_workbooks(calls, f"{self.out_folder}/calls")
+        calls.unpersist()
         totals = totals_from_oper_counts(counts).orderBy(F.col("date").desc())
         write_workbooks(stamp_run_time(totals, run_at), f"{self.out_folder}/stat_total")
         write_workbooks(stamp_run_time(order_stat_oper(counts), run_at), f"{self.out_folder}/stat_oper")
