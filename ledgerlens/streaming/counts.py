@@ -39,8 +39,8 @@ def start_daily_counts(spark: SparkSession, source: str, out: str, checkpoint: s
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        # Read again for the late rows: that costs less than keeping every row of the micro-batch.
         rows = batch.where(F.col("call_date").isNotNull()).withColumn("_late", is_late(lateness_days))
-        rows = rows.persist()
         counts = rows.groupBy(F.col("call_date").alias("date")).agg(
             F.count_if(~F.col("_late")).alias("on_time"),
             F.count_if(F.col("_late")).alias("late"),
@@ -48,7 +48,6 @@ def start_daily_counts(spark: SparkSession, source: str, out: str, checkpoint: s
         )
         write_batch_partition(counts, f"{out}/counts", batch_id)
         write_batch_partition(rows.where(F.col("_late")).drop("_late"), f"{out}/late", batch_id)
-        rows.unpersist()
 
     stream = file_stream(spark, source, CALLS_SCHEMA, files_per_batch)
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)

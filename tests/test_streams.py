@@ -79,6 +79,20 @@ def test_daily_counts_keep_late_rows_apart(spark):
     assert [r["call_id"] for r in late] == ["B"]
 
 
+def test_daily_counts_keep_no_copy_of_a_micro_batch(spark, monkeypatch):
+    """Keeping every row in memory takes longer than reading the few late ones again."""
+    from ledgerlens.streaming import counts
+
+    src, out, cp = (fresh_dir(spark, n) for n in ("src", "out", "cp"))
+    d = dt.date(2023, 3, 1)
+    land(spark, [(d, "A", "a.wav", 1, dt.datetime(2023, 3, 1, 9)), (d, "B", "b.wav", 1, dt.datetime(2023, 3, 5))],
+         "call_date date, call_id string, audio_file string, oper_id int, received_at timestamp_ntz", src)
+    kept = []
+    monkeypatch.setattr(type(spark.range(1)), "persist", lambda df, *level: kept.append(df) or df)
+    run_until_caught_up(counts.start_daily_counts(spark, src, out, cp))
+    assert [tuple(r)[:3] for r in counts.read_daily_counts(spark, out).collect()] == [(d, 1, 1)] and not kept
+
+
 def test_pending_counts_stream_upserts_per_micro_batch(spark):
     from ledgerlens.streaming import counts
 
