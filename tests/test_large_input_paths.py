@@ -69,3 +69,14 @@ def test_text_buckets_stay_small(spark, monkeypatch):
     buckets = ordered.plan_buckets(log, "id", 8)
     sizes = log.select("id").distinct().groupBy(buckets.expr(F.col("id")).alias("b")).count().collect()
     assert buckets.many and max(r["count"] for r in sizes) <= 2 * 100
+
+
+def test_pairs_of_many_copies_over_several_lists(spark, monkeypatch):
+    monkeypatch.setattr(backdating, "IDS_PER_LIST", 3)
+    draw = random.Random(5)
+    rows = [(draw.randrange(12), dt.date(2023, 1, 1 + draw.randrange(4))) for _ in range(60)]
+    rows += [(2, dt.date(2023, 1, 4))] * 10 + [(9, dt.date(2023, 1, 1))] * 7 + [(None, dt.date(2023, 1, 4)), (11, None)]
+    full = [r for r in rows if None not in r]
+    want = sorted((*a, *b) for a in full for b in full if a[0] > b[0] and a[1] < b[1])
+    log = spark.createDataFrame(rows, "entry_id long, entry_date date")
+    assert sorted(map(tuple, backdating.backdated_pairs(log).collect())) == want
