@@ -71,6 +71,15 @@ def test_text_buckets_stay_small(spark, monkeypatch):
     assert buckets.many and max(r["count"] for r in sizes) <= 2 * 100
 
 
+def test_pairs_are_made_by_many_tasks(spark):
+    """A small log with many pairs: no task makes a large part of them."""
+    log = spark.range(20_000).selectExpr(
+        "id AS entry_id", "DATE'2023-01-01' + CAST(IF(id % 20 = 19, 0, 1 + id DIV 400) AS INT) AS entry_date")
+    sizes = [r["count"] for r in backdating.backdated_pairs(log).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == sum(i - i // 20 for i in range(19, 20_000, 20))
+    assert max(sizes) < sum(sizes) / 3
+
+
 def test_pairs_of_many_copies_over_several_lists(spark, monkeypatch):
     monkeypatch.setattr(backdating, "IDS_PER_LIST", 3)
     draw = random.Random(5)
